@@ -1,17 +1,15 @@
 """Reference SQL for the queries, for cross-checking results in DuckDB.
 
-Each ``reelframe/plans/sql/<query>.sql`` states what one query returns, over
-the input tables registered as views under their own names.  Tests run the
-SQL and the Spark job on the same small tables and compare the rows.
+The statements live in ``reelframe.plans.reference_sql``, beside the plans
+they describe.  Tests run the SQL and the Spark job on the same small tables
+and compare the rows.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).parent / "plans" / "sql"
+from reelframe.plans.reference_sql import BY_QUERY
 
 
 def oracle_queries() -> dict[str, str]:
     """``{query name: SQL text}`` for every query that has reference SQL."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return dict(BY_QUERY)
