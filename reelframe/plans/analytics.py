@@ -22,7 +22,7 @@ from reelframe.plans.catalogue import Catalogue
 def rel_credits_without_role(cat: Catalogue) -> DataFrame:
     """Number of (actor, title) pairs of the actor bridge with no character."""
     pairs = cat.role("actor").select(F.col("person_id").alias("actor_id"), "title_id")
-    bare = pairs.join(cat.cast_roles.select("actor_id", "title_id"), ["actor_id", "title_id"], "left_anti")
+    bare = pairs.join(cat.cast_role_names.select("actor_id", "title_id"), ["actor_id", "title_id"], "left_anti")
     return bare.agg(F.count(F.lit(1)).cast("bigint").alias("credits"))
 
 
@@ -40,8 +40,7 @@ def rel_actors_by_prefix(cat: Catalogue, prefix: str = "Phi", year: int = 2014)
 
 def rel_genre_producers(cat: Catalogue, name: str = "Gill", genre: str = "Talk-Show", year: int = 2017) -> DataFrame:
     """Producers whose name contains ``name`` with their ``genre`` titles of ``year``, most first."""
-    genre_ids = cat.genres.where(F.col("genre") == genre).select("genre_id")
-    in_genre = cat.title_genres.join(genre_ids, "genre_id", "left_semi").select("title_id")
+    in_genre = cat.genre_pairs.where(F.col("genre") == genre).select("title_id")
     titles = cat.titles.where(F.col("start_year") == year).select("title_id").join(in_genre, "title_id", "left_semi")
     people = cat.members.where(F.col("name").contains(name)).select(F.col("member_id").alias("person_id"), "name")
     credits = cat.role("producer").join(titles, "title_id", "left_semi").join(people, "person_id")
@@ -69,8 +68,7 @@ def rel_long_run_producers(cat: Catalogue, runtime: int = 120) -> DataFrame:
 
 def rel_actors_by_role(cat: Catalogue, role: str = "Jesus Christ") -> DataFrame:
     """Living actors who played the character named exactly ``role``."""
-    chars = cat.characters.where(F.col("character") == role).select("character_id")
-    players = cat.cast_roles.join(chars, "character_id", "left_semi").select(F.col("actor_id").alias("member_id"))
+    players = cat.cast_role_names.where(F.col("character") == role).select(F.col("actor_id").alias("member_id"))
     living = cat.members.where(F.col("death_year").isNull()).select("member_id", "name")
     return living.join(players, "member_id", "left_semi")
 

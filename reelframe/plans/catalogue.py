@@ -168,8 +168,13 @@ def character_names(principals: DataFrame) -> DataFrame:
     return names.where(F.col("character").isNotNull())
 
 
-def catalogue_cast_roles(principals: DataFrame, title_actor: DataFrame, characters: DataFrame) -> DataFrame:
-    """Distinct ``(actor_id, title_id, character_id)`` for pairs of the actor bridge."""
+def cast_role_names(principals: DataFrame, title_actor: DataFrame) -> DataFrame:
+    """Distinct ``(actor_id, title_id, character)`` for pairs of the actor bridge.
+
+    Credits of any category count, as long as the (person, title) pair is in
+    the actor bridge.  Names, not ids: consumers that only need the names
+    (documents, role lookups) skip the character dictionary entirely.
+    """
     credits = principals.where(F.col("characters").isNotNull() & F.col("nconst").isNotNull()).select(
         person_id("nconst").alias("actor_id"),
         title_id("tconst").alias("title_id"),
@@ -180,8 +185,12 @@ def catalogue_cast_roles(principals: DataFrame, title_actor: DataFrame, characte
     named = played.select("actor_id", "title_id", F.explode("_names").alias("character")).where(
         F.col("character").isNotNull()
     )
-    distinct = named.distinct()
-    return distinct.join(characters, "character").select("actor_id", "title_id", "character_id")
+    return named.distinct()
+
+
+def catalogue_cast_roles(role_names: DataFrame, characters: DataFrame) -> DataFrame:
+    """Distinct ``(actor_id, title_id, character_id)``: the role names numbered by the dictionary."""
+    return role_names.join(characters, "character").select("actor_id", "title_id", "character_id")
 
 
 class Catalogue:
@@ -226,9 +235,13 @@ class Catalogue:
     def characters(self) -> DataFrame:
         return dense_ids(character_names(self.dumps["title_principals"]), "character", "character_id")
 
+    @cached_property
+    def cast_role_names(self) -> DataFrame:
+        return cast_role_names(self.dumps["title_principals"], self.role("actor"))
+
     @cached_property
     def cast_roles(self) -> DataFrame:
-        return catalogue_cast_roles(self.dumps["title_principals"], self.role("actor"), self.characters)
+        return catalogue_cast_roles(self.cast_role_names, self.characters)
 
     def tables(self) -> dict[str, DataFrame]:
         """The ten catalogue tables under their published names."""

@@ -1,18 +1,16 @@
 """Nested member and title documents, their export and the document queries.
 
 A title document carries five child arrays (genres, actors with their roles,
-directors, producers, writers).  All children are brought into one long frame
-and grouped by title once, so the five arrays cost a single shuffle instead of
-one join per child, and the join back to the titles stays one-to-one.
+directors, producers, writers).  Each child is aggregated per title before it
+meets the titles, so every join is one-to-one and no child multiplies
+another; a query that reads only some arrays computes only those.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from reelframe.functions.columns import null_if_empty, replace_quotes
+from reelframe.functions.columns import replace_quotes
 from reelframe.plans.catalogue import Catalogue, row_counts
 from reelframe.sources.sinks import write_for_lookup, write_json_lines
 
@@ -29,51 +27,32 @@ def member_documents(members: DataFrame) -> DataFrame:
     )
 
 
-def _title_children(cat: Catalogue) -> DataFrame:
-    """Per title: sorted genres, actors with sorted roles, and sorted crew ids."""
-    actor_t = T.StructType(
-        [T.StructField("actor", T.LongType()), T.StructField("roles", T.ArrayType(T.StringType()))]
-    )
-    genres = cat.title_genres.join(cat.genres, "genre_id").select(
-        "title_id",
-        F.col("genre").alias("genre"),
-        F.lit(None).cast("string").alias("crew_role"),
-        F.lit(None).cast("bigint").alias("member"),
-        F.lit(None).cast(actor_t).alias("cast"),
-    )
-    roles = (
-        cat.cast_roles.join(cat.characters, "character_id")
-        .groupBy("title_id", "actor_id")
-        .agg(F.array_sort(F.collect_list(replace_quotes("character"))).alias("roles"))
-    )
-    cast = roles.select(
-        "title_id",
-        F.lit(None).cast("string").alias("genre"),
-        F.lit(None).cast("string").alias("crew_role"),
-        F.lit(None).cast("bigint").alias("member"),
-        F.struct(F.col("actor_id").alias("actor"), F.col("roles")).alias("cast"),
+def _title_children(cat: Catalogue) -> dict[str, DataFrame]:
+    """One aggregate per child array, each grouped by title.
+
+    Every aggregate has ``title_id`` as its only grouping key, so when a query
+    reads no column of a child, the optimizer drops that child's left join and
+    its whole computation.  An aggregate never produces an empty array, so a
+    title without children gets NULL from the left join.
+    """
+    children = {
+        "genres": cat.genre_pairs.groupBy("title_id").agg(F.array_sort(F.collect_list("genre")).alias("genres")),
+    }
+    roles = cat.cast_role_names.groupBy("title_id", "actor_id").agg(
+        F.array_sort(F.collect_list(replace_quotes("character"))).alias("roles")
     )
-    crew = cat.title_roles.where(F.col("role").isin(*_CREW)).select(
-        "title_id",
-        F.lit(None).cast("string").alias("genre"),
-        F.col("role").alias("crew_role"),
-        F.col("person_id").alias("member"),
-        F.lit(None).cast(actor_t).alias("cast"),
+    children["actors"] = roles.groupBy("title_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("actor_id").alias("actor"), F.col("roles")))).alias("actors")
     )
-    children = genres.unionByName(cast).unionByName(crew)
-    aggs = [
-        null_if_empty(F.array_sort(F.collect_list("genre"))).alias("genres"),
-        null_if_empty(F.array_sort(F.collect_list("cast"))).alias("actors"),
-    ]
     for role in _CREW:
-        picked = F.when(F.col("crew_role") == role, F.col("member"))
-        aggs.append(null_if_empty(F.array_sort(F.collect_list(picked))).alias(f"{role}s"))
-    return children.groupBy("title_id").agg(*aggs)
+        crew = cat.title_roles.where(F.col("role") == role)
+        children[f"{role}s"] = crew.groupBy("title_id").agg(F.array_sort(F.collect_list("person_id")).alias(f"{role}s"))
+    return children
 
 
 def title_documents(cat: Catalogue) -> DataFrame:
     """One nested document per catalogue title; an array with no element is NULL."""
-    titles = cat.titles.select(
+    docs = cat.titles.select(
         "title_id",
         replace_quotes("type").alias("type"),
         replace_quotes("title").alias("title"),
@@ -84,7 +63,8 @@ def title_documents(cat: Catalogue) -> DataFrame:
         F.col("avg_rating").alias("avgrating"),
         F.col("num_votes").alias("numvotes"),
     )
-    docs = titles.join(_title_children(cat), "title_id", "left")
+    for child in _title_children(cat).values():
+        docs = docs.join(child, "title_id", "left")
     return docs.select(
         F.col("title_id").alias("_id"),
         "type",
