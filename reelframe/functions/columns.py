@@ -21,8 +21,9 @@ def parse_prefixed_id(col: Column | str, prefix: str) -> Column:
     """``tt0000123`` -> 123 as a 64-bit integer; NULL unless prefix then digits."""
     c = _c(col)
     digits = F.substring(c, len(prefix) + 1, 1 << 30)
-    ok = c.startswith(prefix) & digits.rlike("^[0-9]+$")
-    return F.when(ok, digits.try_cast("bigint"))
+    # Digits only: removing every digit must leave nothing (cheaper than a regex).
+    only_digits = (F.length(digits) > 0) & (F.translate(digits, "0123456789", "") == "")
+    return F.when(c.startswith(prefix) & only_digits, digits.try_cast("bigint"))
 
 
 def title_id(col: Column | str = "tconst") -> Column:

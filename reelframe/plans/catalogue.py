@@ -164,7 +164,9 @@ def catalogue_title_roles(principals: DataFrame, titles: DataFrame, members: Dat
 
 def character_names(principals: DataFrame) -> DataFrame:
     """Every non-NULL role name of every credit, parsed as a JSON string array."""
-    names = principals.select(F.explode(parse_string_array("characters")).alias("character"))
+    names = principals.where(F.col("characters").isNotNull()).select(
+        F.explode_outer(parse_string_array("characters")).alias("character")
+    )
     return names.where(F.col("character").isNotNull())
 
 
@@ -182,7 +184,8 @@ def cast_role_names(principals: DataFrame, title_actor: DataFrame) -> DataFrame:
     )
     pairs = title_actor.select(F.col("person_id").alias("actor_id"), "title_id")
     played = credits.join(pairs, ["actor_id", "title_id"], "left_semi")
-    named = played.select("actor_id", "title_id", F.explode("_names").alias("character")).where(
+    # explode_outer keeps the optimizer from re-parsing the JSON in an inferred size filter.
+    named = played.select("actor_id", "title_id", F.explode_outer("_names").alias("character")).where(
         F.col("character").isNotNull()
     )
     return named.distinct()
