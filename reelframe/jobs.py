@@ -514,6 +514,8 @@ def _sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     scaled, population = _scaled(spark, data_dir)
     points = mining.genre_points(scaled, population, mining.SWEEP_GENRES).cache()
     start = km.kmeans_init_many(points, "genre", "title_id", "kmeansnorm", mining.SWEEP_KS, SEED)
+    # A genre without points still has its runs, with no centroids.
+    start = {(g, k): start.get((g, k), {}) for g in mining.SWEEP_GENRES for k in mining.SWEEP_KS}
     fits = km.kmeans_fit_many(points, "genre", "kmeansnorm", start)
     return km.kmeans_final_assignment(points, "genre", "title_id", "kmeansnorm", fits), fits
 

@@ -39,8 +39,13 @@ def minmax_scale(df: DataFrame, cols: list[str], out: str = "kmeansnorm", keep:
     return df.select(*(keep or []), F.array(*parts).alias(out))
 
 
+_CENTROIDS_TYPE = "array<struct<id:int,v:array<double>>>"
+
+
 def centroid_literal(centroids: Centroids) -> Column:
     """Centroids as a literal ``array<struct<id:int, v:array<double>>>``, ascending by id."""
+    if not centroids:
+        return F.array().cast(_CENTROIDS_TYPE)
     return F.array(
         *[
             F.struct(F.lit(int(cid)).alias("id"), F.array(*[F.lit(float(x)) for x in vec]).alias("v"))
@@ -73,6 +78,8 @@ def _cluster_means(assigned: DataFrame, vec: str, dims: int, keys: list[str]) ->
 
 def kmeans_update(assigned: DataFrame, vec: str, centroids: Centroids, cluster: str = "cluster") -> tuple[Centroids, dict[int, int]]:
     """Mean of each cluster's points; a cluster with no points keeps its position."""
+    if not centroids:
+        return {}, {}
     dims = len(next(iter(centroids.values())))
     rows = _cluster_means(assigned, vec, dims, [cluster]).collect()
     moved = dict(centroids)
@@ -105,6 +112,8 @@ def kmeans_fit(points: DataFrame, vec: str, start: Centroids, max_iter: int = 10
     """
     current = dict(start)
     fit = Fit(current, current)
+    if not current:
+        return fit
     for it in range(1, max_iter + 1):
         assigned = kmeans_assign(points, vec, current)
         moved, counts = kmeans_update(assigned, vec, current)
@@ -187,8 +196,9 @@ def kmeans_fit_many(
     number of runs times k vectors, fixed by the parameters, not the data.
     """
     spark = points.sparkSession
-    dims = len(next(iter(next(iter(start.values())).values()))) if start else 0
-    active = {run: dict(c) for run, c in start.items()}
+    vectors = [v for cents in start.values() for v in cents.values()]
+    dims = len(vectors[0]) if vectors else 0
+    active = {run: dict(c) for run, c in start.items() if c}
     fits = {run: Fit(dict(c), dict(c)) for run, c in start.items()}
     for it in range(1, max_iter + 1):
         if not active:
