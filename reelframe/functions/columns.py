@@ -85,3 +85,8 @@ def squared_distance(a: Column, b: Column) -> Column:
 
 def euclidean_distance(a: Column, b: Column) -> Column:
     return F.sqrt(squared_distance(a, b))
+
+
+def row_to_json(*cols: str) -> Column:
+    """Serialise columns as one JSON object, leaving NULL fields out at every depth."""
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "true"})

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 
 def keep_singleton_groups(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key occurs exactly once."""
+    """Rows whose key occurs exactly once; a NULL key value is a group like any other."""
     singles = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).drop("_n")
-    return df.join(singles, keys, "left_semi")
+    singles = singles.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    # Null-safe key equality still plans as an equi-join.
+    cond = [df[k].eqNullSafe(singles[f"_s_{k}"]) for k in keys]
+    return df.join(singles, cond, "left_semi")
 
 
 def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:

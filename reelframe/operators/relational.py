@@ -120,3 +120,13 @@ def union_tagged(dfs_by_label: dict[str, DataFrame], tag: str) -> DataFrame:
     planning time.
     """
     return union_all(*[df.withColumn(tag, F.lit(label)) for label, df in dfs_by_label.items()])
+
+
+def any_element(col: str, pred) -> Column:
+    """True when some element of array ``col`` satisfies ``pred`` (a Column lambda)."""
+    return F.exists(F.col(col), pred)
+
+
+def no_element_has(col: str, field: str) -> Column:
+    """True when no struct in array ``col`` holds a non-NULL ``field`` (``$exists: false``)."""
+    return F.forall(F.coalesce(F.col(col), F.array()), lambda s: s[field].isNull())
