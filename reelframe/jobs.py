@@ -273,18 +273,22 @@ def publish_global_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.publish_global_views(_cat(spark, data_dir), run_dir(spark, "global_views"))
 
 
-def _stored_views(spark: SparkSession, data_dir: str) -> views.GlobalViews:
-    """Global views over stored source snapshots (the materialised form)."""
-    src = views.publish_sources(spark, views.sources(_cat(spark, data_dir)), run_dir(spark, "global_views"))
-    return views.global_views(src)
+def _live_views(spark: SparkSession, data_dir: str) -> views.GlobalViews:
+    """Global views as live plans over the sources; the optimizer sees through the unions.
+
+    ``publish_global_views`` stores the sources once for repeated querying;
+    a single query is cheaper answered from the live plan, which reads only
+    what it needs.
+    """
+    return views.global_views(views.sources(_cat(spark, data_dir)))
 
 
 def global_prolific_actors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.global_prolific_actors(_stored_views(spark, data_dir))
+    return views.global_prolific_actors(_live_views(spark, data_dir))
 
 
 def global_actors_never_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.global_actors_never_in_genre(_stored_views(spark, data_dir))
+    return views.global_actors_never_in_genre(_live_views(spark, data_dir))
 
 
 # --- feed cleaning and linkage -----------------------------------------------

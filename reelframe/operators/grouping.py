@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 
 def keep_singleton_groups(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key occurs exactly once; a NULL key value is a group like any other."""
-    singles = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).drop("_n")
-    singles = singles.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    # Null-safe key equality still plans as an equi-join.
-    cond = [df[k].eqNullSafe(singles[f"_s_{k}"]) for k in keys]
-    return df.join(singles, cond, "left_semi")
+    """Rows whose key occurs exactly once; a NULL key value is a group like any other.
+
+    One aggregate, no join back: a group of one row carries that row's values
+    through ``first``, and both aggregates are partial, so a large group is
+    reduced before the shuffle.
+    """
+    others = [c for c in df.columns if c not in keys]
+    grouped = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.first(c, ignorenulls=False).alias(c) for c in others]
+    )
+    return grouped.where(F.col("_n") == 1).select(*df.columns)
 
 
 def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:

@@ -29,18 +29,14 @@ SWEEP_KS = list(range(10, 51, 5))
 
 def build_wide_relation(cat: Catalogue, min_runtime: int = 90) -> DataFrame:
     """Single-character acting credits in titles of at least ``min_runtime`` minutes, one row per genre."""
-    singles = keep_singleton_groups(cat.cast_roles, ["actor_id", "title_id"])
+    # Role names are one-to-one with character ids, so singletons are the same on either.
+    singles = keep_singleton_groups(cat.cast_role_names, ["actor_id", "title_id"])
     titles = cat.titles.where(F.col("runtime") >= min_runtime).select(
         "title_id", "type", F.col("start_year").alias("startyear"), "runtime", F.col("avg_rating").alias("avgrating")
     )
     genres = cat.title_genres.join(cat.genres, "genre_id")
     members = cat.members.select(F.col("member_id").alias("actor_id"), F.col("birth_year").alias("birthyear"))
-    wide = (
-        singles.join(titles, "title_id")
-        .join(genres, "title_id")
-        .join(members, "actor_id")
-        .join(cat.characters, "character_id")
-    )
+    wide = singles.join(titles, "title_id").join(genres, "title_id").join(members, "actor_id")
     return wide.select(
         F.col("title_id").alias("movieid"),
         "type",
