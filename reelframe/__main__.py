@@ -19,7 +19,7 @@ def available_jobs() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if not name.startswith("_") and fn.__module__ == jobs.__name__ and name != "movie_schema_tables"
+        if not name.startswith("_") and fn.__module__ == jobs.__name__
     )
 
 

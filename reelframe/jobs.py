@@ -41,24 +41,25 @@ def _docs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 # --- movies-only schema ------------------------------------------------------
 
 
-def movie_schema_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def build_movie_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dumps into the seven movies-only tables, store them, report row counts.
+
+    The four crew tables are computed in one pass and written as one table
+    split into a folder per role.
+    """
+    out = run_dir(spark, "movie_schema")
     raw = read_dumps(spark, data_dir)
-    movies = catalogue.movie_titles(raw["title_basics"], raw["title_ratings"])
-    crew = catalogue.movie_crew(raw["title_principals"], movies, raw["name_basics"])
-    tables = {
+    movies = save_table(catalogue.movie_titles(raw["title_basics"], raw["title_ratings"]), f"{out}/movie")
+    stored = {
         "movie": movies,
-        "rating": catalogue.movie_ratings(raw["title_ratings"]),
-        "person": catalogue.movie_people(raw["name_basics"]),
+        "rating": save_table(catalogue.movie_ratings(raw["title_ratings"]), f"{out}/rating"),
+        "person": save_table(catalogue.movie_people(raw["name_basics"]), f"{out}/person"),
     }
+    crew = catalogue.movie_crew(raw["title_principals"], movies, raw["name_basics"])
+    crew.write.mode("overwrite").partitionBy("role").parquet(f"{out}/crew")
+    stored_crew = spark.read.parquet(f"{out}/crew")
     for role in catalogue.MOVIE_CREW_ROLES:
-        tables[role] = crew.where(F.col("role") == role).select("title_id", "person_id")
-    return tables
-
-
-def build_movie_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dumps into the seven movies-only tables, store them, report row counts."""
-    out = run_dir(spark, "movie_schema")
-    stored = {name: save_table(df, f"{out}/{name}") for name, df in movie_schema_tables(spark, data_dir).items()}
+        stored[role] = stored_crew.where(F.col("role") == role).select("title_id", "person_id")
     return row_counts(stored)
 
 

@@ -246,6 +246,25 @@ class Catalogue:
     def cast_roles(self) -> DataFrame:
         return catalogue_cast_roles(self.cast_role_names, self.characters)
 
+    def materialize(self, folder: str) -> dict[str, DataFrame]:
+        """Store every table once, in dependency order, and switch to the stored copies.
+
+        Each table is computed a single time and later tables are built from
+        the files of earlier ones, so shared inputs (the role bridges feed the
+        cast roles and four published tables) are never recomputed.  The role
+        bridges are written once, split into one folder per role.
+        """
+        spark = self.titles.sparkSession
+        self.__dict__["titles"] = save_table(self.titles, f"{folder}/title")
+        self.__dict__["genres"] = save_table(self.genres, f"{folder}/genre")
+        self.__dict__["title_genres"] = save_table(self.title_genres, f"{folder}/title_genre")
+        self.__dict__["members"] = save_table(self.members, f"{folder}/member")
+        self.title_roles.write.mode("overwrite").partitionBy("role").parquet(f"{folder}/_title_role")
+        self.__dict__["title_roles"] = spark.read.parquet(f"{folder}/_title_role").select("role", "person_id", "title_id")
+        self.__dict__["characters"] = save_table(self.characters, f"{folder}/character")
+        self.__dict__["cast_roles"] = save_table(self.cast_roles, f"{folder}/actor_title_character")
+        return self.tables()
+
     def tables(self) -> dict[str, DataFrame]:
         """The ten catalogue tables under their published names."""
         return {
@@ -310,7 +329,7 @@ def publish_catalogue(spark: SparkSession, catalogue: Catalogue, out_dir: str, v
     version as it was.  Ids are value-ordered, so a rerun writes equal tables.
     """
     base = f"{out_dir.rstrip('/')}/v={version}"
-    stored = {name: save_table(df, f"{base}/{name}") for name, df in catalogue.tables().items()}
+    stored = catalogue.materialize(base)
     report = check_catalogue(stored).where(F.col("violations") > 0).collect()
     if report:
         raise ConstraintViolation(", ".join(f"{r['constraint']}={r['violations']}" for r in report))
