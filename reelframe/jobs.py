@@ -195,6 +195,10 @@ def rel_actors_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rel_actors_by_prefix(_cat(spark, data_dir))
 
 
+def actors_by_prefix_without_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.actors_by_prefix_without_year(_cat(spark, data_dir))
+
+
 def rel_genre_producers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rel_genre_producers(_cat(spark, data_dir))
 

@@ -38,6 +38,24 @@ def rel_actors_by_prefix(cat: Catalogue, prefix: str = "Phi", year: int = 2014)
     return acted.select(F.col("person_id").alias("member_id"), "name", "title_id", "start_year", "end_year")
 
 
+def actors_by_prefix_without_year(cat: Catalogue, prefix: str = "Phi", year: int = 2014) -> DataFrame:
+    """Living actors named with ``prefix`` who acted in movies but in no movie of ``year``.
+
+    The set reading of "actors with no movie in that year": an anti-join on
+    the actor's movie credits of that year, where the row filter of
+    ``rel_actors_by_prefix`` still lists such an actor through other years.
+    ``movies`` counts the actor's movies.
+    """
+    people = cat.members.where(F.col("name").startswith(prefix) & F.col("death_year").isNull()).select(
+        F.col("member_id").alias("person_id"), "name"
+    )
+    movies = cat.titles.where(F.col("type") == "movie").select("title_id", "start_year")
+    acted = cat.role("actor").join(movies, "title_id")
+    in_year = acted.where(F.col("start_year") == year).select("person_id")
+    counted = acted.join(in_year, "person_id", "left_anti").groupBy("person_id").agg(F.count(F.lit(1)).alias("movies"))
+    return counted.join(people, "person_id").select(F.col("person_id").alias("member_id"), "name", "movies")
+
+
 def rel_genre_producers(cat: Catalogue, name: str = "Gill", genre: str = "Talk-Show", year: int = 2017) -> DataFrame:
     """Producers whose name contains ``name`` with their ``genre`` titles of ``year``, most first."""
     in_genre = cat.genre_pairs.where(F.col("genre") == genre).select("title_id")

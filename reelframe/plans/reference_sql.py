@@ -246,6 +246,18 @@ WHERE r.role = 'actor' AND starts_with(m.name, 'Phi') AND m.death_year IS NULL
   AND t.type = 'movie' AND t.start_year IS NOT NULL AND t.start_year <> 2014
 """
 
+ACTORS_BY_PREFIX_WITHOUT_YEAR = "WITH " + CATALOGUE_CTES + """,
+acted AS (
+  SELECT r.person_id, t.title_id, t.start_year FROM title_roles r JOIN titles t ON t.title_id = r.title_id
+  WHERE r.role = 'actor' AND t.type = 'movie'
+)
+SELECT m.member_id, m.name, CAST(count(*) AS BIGINT) AS movies
+FROM acted a JOIN members m ON m.member_id = a.person_id
+WHERE starts_with(m.name, 'Phi') AND m.death_year IS NULL
+  AND a.person_id NOT IN (SELECT person_id FROM acted WHERE start_year = 2014)
+GROUP BY m.member_id, m.name
+"""
+
 REL_GENRE_PRODUCERS = "WITH " + CATALOGUE_CTES + """
 SELECT m.member_id, m.name, CAST(count(*) AS BIGINT) AS shows
 FROM title_roles r JOIN members m ON m.member_id = r.person_id JOIN titles t ON t.title_id = r.title_id
@@ -541,6 +553,7 @@ BY_QUERY = {
     "titles_per_year": TITLES_PER_YEAR,
     "rel_credits_without_role": REL_CREDITS_WITHOUT_ROLE,
     "rel_actors_by_prefix": REL_ACTORS_BY_PREFIX,
+    "actors_by_prefix_without_year": ACTORS_BY_PREFIX_WITHOUT_YEAR,
     "rel_genre_producers": REL_GENRE_PRODUCERS,
     "rel_long_run_producers": REL_LONG_RUN_PRODUCERS,
     "rel_actors_by_role": REL_ACTORS_BY_ROLE,

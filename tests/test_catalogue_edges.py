@@ -80,6 +80,8 @@ def test_living_actor_year_filters_differ_between_versions(spark, scratch):
     )
     assert jobs.rel_actors_by_prefix(spark, folder).count() == 1
     assert jobs.raw_actors_by_prefix(spark, folder).count() == 2
+    # Phil has a 2014 movie, so the set reading leaves him out.
+    assert jobs.actors_by_prefix_without_year(spark, folder).count() == 0
     doc = jobs.doc_actors_by_prefix(spark, folder).collect()
     # '^Phi*' matches any name starting with 'Ph', so Phoebe appears only here.
     assert sorted((r["title_id"], r["name"]) for r in doc) == [(1, "Phil Stone"), (1, "Phoebe Hart"), (3, "Phil Stone")]
