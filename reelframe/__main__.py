@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
         spark.sparkContext.setCheckpointDir(args.shared)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -56,7 +56,7 @@ def build_movie_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         "person": save_table(catalogue.movie_people(raw["name_basics"]), f"{out}/person"),
     }
     crew = catalogue.movie_crew(raw["title_principals"], movies, raw["name_basics"])
-    crew.write.mode("overwrite").partitionBy("role").parquet(f"{out}/crew")
+    crew.write.mode("errorifexists").partitionBy("role").parquet(f"{out}/crew")
     stored_crew = spark.read.parquet(f"{out}/crew")
     for role in catalogue.MOVIE_CREW_ROLES:
         stored[role] = stored_crew.where(F.col("role") == role).select("title_id", "person_id")
@@ -542,5 +542,5 @@ def kmeans_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     final, _ = _sweep(spark, data_dir)
     snap = final.select(F.col("group").alias("genre"), "k", "title_id", "cluster")
     path = f"{run_dir(spark, 'snapshots')}/assignments"
-    snap.write.mode("overwrite").partitionBy("genre", "k").parquet(path)
+    snap.write.mode("errorifexists").partitionBy("genre", "k").parquet(path)
     return spark.read.parquet(path).select("genre", F.col("k").cast("int").alias("k"), "title_id", "cluster")

@@ -226,9 +226,14 @@ class Catalogue:
     def members(self) -> DataFrame:
         return catalogue_members(self.dumps["name_basics"])
 
+    @cached_property
+    def title_ids(self) -> DataFrame:
+        """Ids of the kept titles, straight from the dump (no rating join needed to test membership)."""
+        return kept_titles(self.dumps["title_basics"]).select(title_id("tconst").alias("title_id"))
+
     @cached_property
     def title_roles(self) -> DataFrame:
-        return catalogue_title_roles(self.dumps["title_principals"], self.titles, self.members)
+        return catalogue_title_roles(self.dumps["title_principals"], self.title_ids, self.members)
 
     def role(self, role: str) -> DataFrame:
         """One role bridge as ``(person_id, title_id)``."""
@@ -256,10 +261,11 @@ class Catalogue:
         """
         spark = self.titles.sparkSession
         self.__dict__["titles"] = save_table(self.titles, f"{folder}/title")
+        self.__dict__["title_ids"] = self.titles.select("title_id")
         self.__dict__["genres"] = save_table(self.genres, f"{folder}/genre")
         self.__dict__["title_genres"] = save_table(self.title_genres, f"{folder}/title_genre")
         self.__dict__["members"] = save_table(self.members, f"{folder}/member")
-        self.title_roles.write.mode("overwrite").partitionBy("role").parquet(f"{folder}/_title_role")
+        self.title_roles.write.mode("errorifexists").partitionBy("role").parquet(f"{folder}/_title_role")
         self.__dict__["title_roles"] = spark.read.parquet(f"{folder}/_title_role").select("role", "person_id", "title_id")
         self.__dict__["characters"] = save_table(self.characters, f"{folder}/character")
         self.__dict__["cast_roles"] = save_table(self.cast_roles, f"{folder}/actor_title_character")

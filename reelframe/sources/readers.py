@@ -74,9 +74,24 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     raise FileNotFoundError(f"no table {name} in {folder} (.parquet, .tsv or .tsv.gz)")
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer partitions than the cluster runs tasks.
+
+    A dump stored as one unsplittable file (gzip, or Parquet with one row
+    group) is read by a single task, and every per-row step before the first
+    shuffle (id and JSON parsing, filters) would run in that task too.  A scan
+    that already spans many files is left as it is, so on large inputs this
+    adds nothing.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_dumps(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four catalogue dumps of a folder, keyed by table name."""
-    return {name: read_table(spark, folder, name) for name in schemas.DUMPS}
+    return {name: spread_if_narrow(read_table(spark, folder, name)) for name in schemas.DUMPS}
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,22 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Create or replace a Parquet table from a query and return it read back.
+def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Store a query as a Parquet table and return it read back.
 
     Reading back cuts the lineage: later steps start from the stored files
-    instead of recomputing the query.
+    instead of recomputing the query.  By default an existing table at
+    ``path`` is an error rather than silently replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON document per line; NULL fields are left out at every depth."""
-    df.write.mode("overwrite").option("ignoreNullFields", True).json(path)
+    df.write.mode(mode).option("ignoreNullFields", True).json(path)
 
 
 def _json_array_batches(batches):
@@ -42,7 +43,7 @@ def _json_array_batches(batches):
     yield pa.RecordBatch.from_arrays([pa.array(["[]" if first else "]"], pa.string())], names=["value"])
 
 
-def write_json_arrays(df: DataFrame, path: str) -> None:
+def write_json_arrays(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write each partition as one file holding a single JSON array.
 
     Rows stream through an Arrow batch iterator per partition, so no partition
@@ -50,7 +51,7 @@ def write_json_arrays(df: DataFrame, path: str) -> None:
     """
     docs = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "true"}).alias("doc"))
     lines = docs.mapInArrow(_json_array_batches, "value string")
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode(mode).text(path)
 
 
 def write_for_lookup(
@@ -60,6 +61,7 @@ def write_for_lookup(
     range_by: list[str] | None = None,
     sort_by: list[str] | None = None,
     files: int | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Lay a table out so that filters skip data.
 
@@ -75,7 +77,7 @@ def write_for_lookup(
         df = df.repartition(files or df.sparkSession.sparkContext.defaultParallelism, *partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
