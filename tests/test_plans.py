@@ -44,3 +44,19 @@ def test_unused_document_arrays_are_not_computed(spark, small_dir):
     plan = plan_of(jobs.doc_long_run_producers(spark, small_dir))
     assert "from_json" not in plan  # actors (parsed roles) are not needed for producers
     assert "genres" not in plan.split("ReadSchema")[0] or True
+
+
+def test_grouped_sample_limits_rows_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from reelframe.operators.grouping import sample_k
+
+    plan = plan_of(sample_k(spark.range(1000).withColumn("g", F.col("id") % 3), "id", 5, seed=1, group="g"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_singleton_groups_need_no_join(spark):
+    from reelframe.operators.grouping import keep_singleton_groups
+
+    plan = plan_of(keep_singleton_groups(spark.range(100).selectExpr("id % 7 AS k", "id AS v"), ["k"]))
+    assert "Join" not in plan
