@@ -526,6 +526,140 @@ SELECT 'members' AS "table", CAST(count(*) AS BIGINT) AS rows FROM members
 UNION ALL SELECT 'movies', CAST(count(*) AS BIGINT) FROM titles
 """
 
+_POINTS = """,
+pop AS (
+  SELECT title_id, start_year, avg_rating FROM titles
+  WHERE type = 'movie' AND num_votes > 10000 AND start_year IS NOT NULL AND avg_rating IS NOT NULL
+),
+bounds AS (SELECT min(start_year) AS y0, max(start_year) AS y1, min(avg_rating) AS r0, max(avg_rating) AS r1 FROM pop),
+scaled AS (
+  SELECT p.title_id,
+         CASE WHEN b.y1 = b.y0 THEN 0.5 ELSE (CAST(p.start_year AS DOUBLE) - b.y0) / CAST(b.y1 - b.y0 AS DOUBLE) END AS x,
+         CASE WHEN b.r1 = b.r0 THEN 0.5 ELSE (p.avg_rating - b.r0) / (b.r1 - b.r0) END AS y
+  FROM pop p, bounds b
+),
+pts AS (SELECT * FROM scaled WHERE title_id IN (SELECT title_id FROM genre_pairs WHERE genre = 'Action')),
+cents AS (SELECT CAST(row_number() OVER (ORDER BY title_id) AS INTEGER) AS id, x, y FROM pts ORDER BY title_id LIMIT 10),
+assigned AS (
+  SELECT title_id, id AS cluster, px, py FROM (
+    SELECT p.title_id, c.id, p.x AS px, p.y AS py,
+           row_number() OVER (PARTITION BY p.title_id ORDER BY (p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y), c.id) AS rn
+    FROM pts p, cents c)
+  WHERE rn = 1
+)
+"""
+
+KMEANS_ASSIGN = "WITH " + CATALOGUE_CTES + _POINTS + "SELECT title_id, cluster FROM assigned"
+
+# Columns of the wide relation, in the order dependency results list them.
+_WIDE_COLUMNS = ["movieid", "type", "startyear", "runtime", "avgrating", "genreid", "genre", "memberid", "birthyear", "character"]
+
+
+def _fd_test(lhs: list[str], rhs: str) -> str:
+    """Whether lhs -> rhs holds with NULL as a value: as many distinct lhs as distinct (lhs, rhs)."""
+    left = ", ".join(f"'{c}': {c}" for c in lhs)
+    return f"(SELECT count(DISTINCT {{{left}}}) = count(DISTINCT {{{left}, 'r_': {rhs}}}) FROM wide)"
+
+
+FD_HOLDS = "WITH " + CATALOGUE_CTES + _WIDE + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS lhs, '{b}' AS rhs, {_fd_test([a], b)} AS holds"
+    for a in _WIDE_COLUMNS
+    for b in _WIDE_COLUMNS
+    if a != b
+)
+
+_FD_CANDIDATES = "\nUNION ALL\n".join(
+    [f"SELECT ['{a}'] AS lhs, '{r}' AS rhs, {_fd_test([a], r)} AS holds" for a in _WIDE_COLUMNS for r in _WIDE_COLUMNS if r != a]
+    + [
+        f"SELECT ['{a}', '{b}'] AS lhs, '{r}' AS rhs, {_fd_test([a, b], r)} AS holds"
+        for i, a in enumerate(_WIDE_COLUMNS)
+        for b in _WIDE_COLUMNS[i + 1 :]
+        for r in _WIDE_COLUMNS
+        if r not in (a, b)
+    ]
+)
+
+_FD_LEVELS = ",\ncandidates AS (" + _FD_CANDIDATES + """),
+single_fds AS (SELECT lhs[1] AS col, rhs FROM candidates WHERE len(lhs) = 1 AND holds)
+"""
+
+NESTED_FD_DISCOVER_MINIMAL = "WITH " + CATALOGUE_CTES + _WIDE + _FD_LEVELS + """
+SELECT c.lhs, c.rhs FROM candidates c
+WHERE c.holds AND NOT EXISTS (SELECT 1 FROM single_fds s WHERE s.rhs = c.rhs AND list_contains(c.lhs, s.col) AND len(c.lhs) = 2)
+"""
+
+NESTED_FD_EXPLAIN = "WITH " + CATALOGUE_CTES + _WIDE + _FD_LEVELS + """
+SELECT c.lhs, c.rhs, [CASE WHEN EXISTS (SELECT 1 FROM single_fds s WHERE s.col = c.lhs[1] AND s.rhs = c.rhs) THEN c.lhs[1] ELSE c.lhs[2] END] AS implied_by
+FROM candidates c
+WHERE len(c.lhs) = 2 AND EXISTS (SELECT 1 FROM single_fds s WHERE s.rhs = c.rhs AND list_contains(c.lhs, s.col))
+"""
+
+# SQL for results with arrays and nested structs; used by the tests only.
+NESTED_MOVIE_TITLES = """
+SELECT CAST(substr(b.tconst, 3) AS BIGINT) AS title_id, b.primaryTitle AS primary_title,
+       string_split(b.genres, ',') AS genres,
+       CASE WHEN b.tconst IN (SELECT tconst FROM title_ratings) THEN CAST(substr(b.tconst, 3) AS BIGINT) END AS rating
+FROM title_basics b WHERE b.titleType = 'movie' AND b.isAdult = 0
+"""
+
+_Q = "replace(c.character, '\"', '''')"
+
+NESTED_TITLE_DOCUMENTS = "WITH " + CATALOGUE_CTES + """,
+role_names AS (
+  SELECT cr.title_id, cr.actor_id, list(""" + _Q + " ORDER BY " + _Q + """) AS roles
+  FROM cast_roles cr JOIN characters c ON c.character_id = cr.character_id GROUP BY cr.title_id, cr.actor_id
+)
+SELECT t.title_id AS _id, replace(t.type, '"', '''') AS type, replace(t.title, '"', '''') AS title,
+       replace(t.original_title, '"', '''') AS originaltitle, t.start_year AS startyear, t.end_year AS endyear,
+       t.runtime, t.avg_rating AS avgrating, t.num_votes AS numvotes,
+       (SELECT list(g.genre ORDER BY g.genre) FROM genre_pairs g WHERE g.title_id = t.title_id) AS genres,
+       (SELECT list({'actor': r.actor_id, 'roles': r.roles} ORDER BY r.actor_id) FROM role_names r WHERE r.title_id = t.title_id) AS actors,
+       (SELECT list(x.person_id ORDER BY x.person_id) FROM title_roles x WHERE x.title_id = t.title_id AND x.role = 'director') AS directors,
+       (SELECT list(x.person_id ORDER BY x.person_id) FROM title_roles x WHERE x.title_id = t.title_id AND x.role = 'producer') AS producers,
+       (SELECT list(x.person_id ORDER BY x.person_id) FROM title_roles x WHERE x.title_id = t.title_id AND x.role = 'writer') AS writers
+FROM titles t
+"""
+
+NESTED_CLUSTER_POPULATION = "WITH " + CATALOGUE_CTES + """
+SELECT t.title_id, (SELECT list(g.genre ORDER BY g.genre) FROM genre_pairs g WHERE g.title_id = t.title_id) AS genres,
+       start_year, avg_rating
+FROM titles t
+WHERE type = 'movie' AND num_votes > 10000 AND start_year IS NOT NULL AND avg_rating IS NOT NULL
+"""
+
+NESTED_MINMAX_SCALE = "WITH " + CATALOGUE_CTES + _POINTS + "SELECT title_id, [x, y] AS kmeansnorm FROM scaled"
+
+NESTED_KMEANS_UPDATE = "WITH " + CATALOGUE_CTES + _POINTS + """
+SELECT c.id AS _id,
+       CASE WHEN count(a.title_id) = 0 THEN [c.x, c.y] ELSE [avg(a.px), avg(a.py)] END AS kmeansnorm
+FROM cents c LEFT JOIN assigned a ON a.cluster = c.id
+GROUP BY c.id, c.x, c.y
+"""
+
+NESTED_DOC_DIRECTOR_ACTOR_TITLES = "WITH " + CATALOGUE_CTES + """
+SELECT t.title_id, replace(t.original_title, '"', '''') AS originaltitle, d.name AS director_name, a.name AS actor_name,
+       (SELECT list(""" + _Q + " ORDER BY " + _Q + """)
+        FROM cast_roles cr JOIN characters c ON c.character_id = cr.character_id
+        WHERE cr.title_id = t.title_id AND cr.actor_id = a.member_id) AS roles
+FROM titles t
+JOIN title_roles rd ON rd.title_id = t.title_id AND rd.role = 'director'
+JOIN (SELECT member_id, replace(name, '"', '''') AS name FROM members) d ON d.member_id = rd.person_id AND d.name = 'Orla Venn'
+JOIN (SELECT DISTINCT title_id, actor_id FROM cast_roles) ca ON ca.title_id = t.title_id
+JOIN (SELECT member_id, replace(name, '"', '''') AS name FROM members) a ON a.member_id = ca.actor_id AND a.name = 'Bram Kessick'
+WHERE t.title_id IN (SELECT title_id FROM genre_pairs WHERE genre = 'Sci-Fi')
+"""
+
+NESTED_BY_QUERY = {
+    "movie_titles": NESTED_MOVIE_TITLES,
+    "title_documents": NESTED_TITLE_DOCUMENTS,
+    "cluster_population": NESTED_CLUSTER_POPULATION,
+    "minmax_scale": NESTED_MINMAX_SCALE,
+    "kmeans_update": NESTED_KMEANS_UPDATE,
+    "doc_director_actor_titles": NESTED_DOC_DIRECTOR_ACTOR_TITLES,
+    "fd_discover_minimal": NESTED_FD_DISCOVER_MINIMAL,
+    "fd_explain": NESTED_FD_EXPLAIN,
+}
+
 # Query name -> reference SQL, for every query whose whole answer is stated here.
 BY_QUERY = {
     "build_movie_schema": BUILD_MOVIE_SCHEMA,
@@ -588,4 +722,6 @@ BY_QUERY = {
     "frequent_items": FREQUENT_ITEMS,
     "frequent_pairs": FREQUENT_PAIRS,
     "frequent_triples": FREQUENT_TRIPLES,
+    "kmeans_assign": KMEANS_ASSIGN,
+    "fd_holds": FD_HOLDS,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelframe import jobs
-from reelframe.plans.reference_sql import BY_QUERY
+from reelframe.plans.reference_sql import BY_QUERY, NESTED_BY_QUERY
 from tests.helpers import bag, duck
 
 # Queries whose job lives outside the library (the streaming check stages its input first).
@@ -22,3 +22,15 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     rel = duck(path).sql(BY_QUERY[name])
     assert list(df.columns) == list(rel.columns)
     assert bag(df.collect()) == bag(rel.fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(NESTED_BY_QUERY))
+def test_nested_results_match_reference_sql(spark, data_root, folder, name):
+    path = str(data_root / folder)
+    if not (data_root / folder).exists():
+        pytest.skip(f"no {folder} tables")
+    df = getattr(jobs, name)(spark, path)
+    rel = duck(path).sql(NESTED_BY_QUERY[name])
+    assert list(df.columns) == list(rel.columns)
+    assert bag(df.collect()) == bag(rel.fetchall())
