@@ -57,7 +57,7 @@ def build_movie_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     crew = catalogue.movie_crew(raw["title_principals"], movies, raw["name_basics"])
     crew.write.mode("errorifexists").partitionBy("role").parquet(f"{out}/crew")
-    stored_crew = spark.read.parquet(f"{out}/crew")
+    stored_crew = spark.read.schema("title_id bigint, person_id bigint, role string").parquet(f"{out}/crew")
     for role in catalogue.MOVIE_CREW_ROLES:
         stored[role] = stored_crew.where(F.col("role") == role).select("title_id", "person_id")
     return row_counts(stored)
@@ -543,4 +543,5 @@ def kmeans_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = final.select(F.col("group").alias("genre"), "k", "title_id", "cluster")
     path = f"{run_dir(spark, 'snapshots')}/assignments"
     snap.write.mode("errorifexists").partitionBy("genre", "k").parquet(path)
-    return spark.read.parquet(path).select("genre", F.col("k").cast("int").alias("k"), "title_id", "cluster")
+    stored = spark.read.schema("title_id bigint, cluster int, genre string, k int").parquet(path)
+    return stored.select("genre", "k", "title_id", "cluster")

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from reelframe.sources.sinks import save_table
 
-ITEMSET_SCHEMA = "level int, items array<bigint>, support bigint"
-
-
 def frequent_items(baskets: DataFrame, basket: str, item: str, min_support: int) -> DataFrame:
     """Level one: ``(items, support)`` for items in at least ``min_support`` baskets."""
     pairs = baskets.select(F.col(basket).alias("basket"), F.col(item).cast("bigint").alias("item")).distinct()

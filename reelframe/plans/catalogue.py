@@ -265,8 +265,8 @@ class Catalogue:
         self.__dict__["genres"] = save_table(self.genres, f"{folder}/genre")
         self.__dict__["title_genres"] = save_table(self.title_genres, f"{folder}/title_genre")
         self.__dict__["members"] = save_table(self.members, f"{folder}/member")
-        self.title_roles.write.mode("errorifexists").partitionBy("role").parquet(f"{folder}/_title_role")
-        self.__dict__["title_roles"] = spark.read.parquet(f"{folder}/_title_role").select("role", "person_id", "title_id")
+        self.title_roles.write.mode("errorifexists").partitionBy("role").parquet(f"{folder}/title_role")
+        self.__dict__["title_roles"] = read_title_roles(spark, folder)
         self.__dict__["characters"] = save_table(self.characters, f"{folder}/character")
         self.__dict__["cast_roles"] = save_table(self.cast_roles, f"{folder}/actor_title_character")
         return self.tables()
@@ -345,11 +345,25 @@ def publish_catalogue(spark: SparkSession, catalogue: Catalogue, out_dir: str, v
     return stored
 
 
+def read_title_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored role bridges (one folder per role) as ``role, person_id, title_id``."""
+    stored = spark.read.schema("person_id bigint, title_id bigint, role string").parquet(f"{folder}/title_role")
+    return stored.select("role", "person_id", "title_id")
+
+
 def read_published_catalogue(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The ten tables of the currently published version."""
     version = spark.read.json(f"{out_dir.rstrip('/')}/_current").first()["version"]
     base = f"{out_dir.rstrip('/')}/v={version}"
-    return {name: spark.read.parquet(f"{base}/{name}") for name in CATALOGUE_TABLES}
+    roles = read_title_roles(spark, base)
+    tables = {}
+    for name in CATALOGUE_TABLES:
+        if name.startswith("title_") and name != "title_genre":
+            role = name.split("_", 1)[1]
+            tables[name] = roles.where(F.col("role") == role).select("person_id", "title_id")
+        else:
+            tables[name] = spark.read.parquet(f"{base}/{name}")
+    return tables
 
 
 def row_counts(tables: dict[str, DataFrame], label: str = "table") -> DataFrame:

@@ -20,9 +20,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.sources.schemas import TITLE_PRINCIPALS
+from reelframe.sources.schemas import CREDIT_BATCHES, TITLE_PRINCIPALS
 
 KEY = ["tconst", "ordering"]
+DECISIONS = "batch_no bigint, rows bigint, accepted boolean"
 CREDIT_COLUMNS = [f.name for f in TITLE_PRINCIPALS.fields]
 
 
@@ -84,11 +85,11 @@ def append_credit_batches(
     decisions_path, marker = f"{out_dir}/decisions", f"{out_dir}/_committed"
     try:
         spark.read.json(marker).first()
-        return spark.read.parquet(decisions_path)
+        return spark.read.schema(DECISIONS).parquet(decisions_path)
     except AnalysisException:
         pass
     decide(base, batches, basics, names).write.mode("overwrite").parquet(decisions_path)
-    decided = spark.read.parquet(decisions_path)
+    decided = spark.read.schema(DECISIONS).parquet(decisions_path)
     accepted = batches.join(decided.where("accepted").select("batch_no"), "batch_no", "left_semi")
     (
         accepted.select("batch_no", *CREDIT_COLUMNS)
@@ -106,7 +107,7 @@ def read_credit_table(base: DataFrame, out_dir: str) -> DataFrame:
     """The credit table after the appends: base rows plus every accepted batch."""
     spark = base.sparkSession
     try:
-        appended = spark.read.parquet(f"{out_dir}/appended").select(*CREDIT_COLUMNS)
+        appended = spark.read.schema(CREDIT_BATCHES).parquet(f"{out_dir}/appended").select(*CREDIT_COLUMNS)
     except AnalysisException:
         return base.select(*CREDIT_COLUMNS)
     return base.select(*CREDIT_COLUMNS).unionByName(appended)

@@ -106,8 +106,8 @@ def write_lookup_layout(members: DataFrame, movies: DataFrame, out_dir: str) ->
     write_for_lookup(members, f"{out_dir}/members", range_by=["name"], sort_by=["name"])
     write_for_lookup(movies, f"{out_dir}/movies", partition_by=["startyear"], sort_by=["_id"])
     stored = {
-        "members": spark.read.parquet(f"{out_dir}/members"),
-        "movies": spark.read.parquet(f"{out_dir}/movies"),
+        "members": spark.read.schema(members.schema).parquet(f"{out_dir}/members"),
+        "movies": spark.read.schema(movies.schema).parquet(f"{out_dir}/movies"),
     }
     return row_counts(stored, "table")
 

@@ -33,16 +33,6 @@ RATES_TO_USD = {
     "person": 1.0,
 }
 
-CLEAN_FEED_COLUMNS = (
-    "line_no",
-    "_id",
-    "titleLabel",
-    "box_office",
-    "cost",
-    "distributorLabel",
-    "MPAA_film_ratingLabel",
-)
-
 # The four fields that title matching copies onto a document.
 TITLE_MATCH_FIELDS = ("box_office", "cost", "distributorLabel", "MPAA_film_ratingLabel")
 

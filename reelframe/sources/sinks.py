@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +18,9 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
+    # The declared schema also reads back an empty result (nothing to infer from).
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns)
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -81,8 +81,3 @@ def write_for_lookup(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def to_json_text(value) -> str:
-    """Serialise a small driver-side value (used for manifests)."""
-    return json.dumps(value, sort_keys=True)

@@ -47,7 +47,7 @@ def _clean_batch(batch: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, D
 
 def _seen_before(spark: SparkSession, seen_dir: str, batch_id: int) -> DataFrame | None:
     try:
-        seen = spark.read.parquet(seen_dir)
+        seen = spark.read.schema("_key string, batch bigint").parquet(seen_dir)
     except AnalysisException:
         return None
     return seen.where(F.col("batch") < batch_id).select("_key")
@@ -88,7 +88,11 @@ def start_feed_ingest(
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The cleaned feed table written by the stream so far."""
-    return spark.read.parquet(f"{out_dir}/table").drop("batch")
+    schema = (
+        "line_no bigint, _id bigint, titleLabel string, box_office double, cost double, "
+        "distributorLabel string, MPAA_film_ratingLabel string, batch bigint"
+    )
+    return spark.read.schema(schema).parquet(f"{out_dir}/table").drop("batch")
 
 
 def ingest_feed(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1, source_format: str = "parquet") -> DataFrame:

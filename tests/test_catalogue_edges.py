@@ -159,3 +159,19 @@ def test_member_documents_replace_double_quotes(spark, scratch):
     folder = write_inputs(spark, scratch, names=[person(1, 'A "B" C')])
     assert jobs.member_documents(spark, folder).first()["name"] == "A 'B' C"
     assert jobs.catalogue_members(spark, folder).first()["name"] == 'A "B" C'
+
+
+def test_publish_refuses_broken_keys_and_keeps_last_version(spark, scratch):
+    import pytest
+
+    from reelframe.plans.catalogue import ConstraintViolation, publish_catalogue, read_published_catalogue
+
+    good = write_inputs(spark, f"{scratch}/good", basics=[title(1, genres="Drama")], names=[person(1, "Ann")], principals=[credit(1, 1, 1)])
+    out = f"{scratch}/published"
+    publish_catalogue(spark, Catalogue.from_folder(spark, good), out, version="1")
+    # The same title twice breaks the title key.
+    bad = write_inputs(spark, f"{scratch}/bad", basics=[title(1), title(1)], names=[person(1, "Ann")])
+    with pytest.raises(ConstraintViolation, match="pk_title=1"):
+        publish_catalogue(spark, Catalogue.from_folder(spark, bad), out, version="2")
+    current = read_published_catalogue(spark, out)
+    assert current["title"].count() == 1 and current["actor_title_character"].count() == 1

@@ -102,3 +102,39 @@ def test_union_tagged_and_row_to_json(spark):
     assert rows(u.where("genre = 'Comedy'"), "id") == [(1,)]
     doc = spark.createDataFrame([(1, None, [(2, None)])], "a int, b string, c array<struct<x:int,y:string>>")
     assert json.loads(doc.select(row_to_json("a", "b", "c")).first()[0]) == {"a": 1, "c": [{"x": 2}]}
+
+
+def test_small_helpers(spark, scratch):
+    from reelframe.functions.columns import cast_lenient, euclidean_distance, fill_default, null_if_empty
+    from reelframe.operators.grouping import collect_sorted, group_count, limit_rows
+    from reelframe.operators.relational import promote_fields, unnest
+
+    df = spark.createDataFrame([("\\N", None, [3.0, 4.0], {"v": "x"}), ("12", 5, [0.0, 0.0], None)], "s string, n int, p array<double>, w struct<v:string>")
+    out = df.select(
+        cast_lenient("s", "int").alias("i"),
+        fill_default("n", 0).alias("n"),
+        euclidean_distance(F.col("p"), F.array(F.lit(0.0), F.lit(0.0))).alias("d"),
+        null_if_empty(F.filter("p", lambda x: x > 1)).alias("big"),
+    ).collect()
+    assert [tuple(r) for r in out] == [(None, 0, 5.0, [3.0, 4.0]), (12, 5, 0.0, None)]
+    assert [r["wv"] for r in promote_fields(df, {"wv": "w.v"}).collect()] == ["x", None]
+    assert unnest(df, "p", "x").count() == 4
+    counts = {r["n"]: r["count"] for r in group_count(df, ["n"]).collect()}
+    assert counts == {None: 1, 5: 1}
+    assert df.select(collect_sorted("s")).first()[0] == ["12", "\\N"]
+    assert limit_rows(df, 1).count() == 1
+
+
+def test_raw_and_json_readers(spark, scratch):
+    from reelframe.sources.readers import read_json_lines, read_tsv_raw
+    from reelframe.sources.schemas import BOX_OFFICE_FEED_LINE
+
+    with open(f"{scratch}/t.tsv", "w") as f:
+        f.write('a\tb\n"x\t\\N\n')
+    raw = read_tsv_raw(spark, f"{scratch}/t.tsv").first()
+    assert (raw["a"], raw["b"]) == ('"x', "\\N")
+    # A made-up feed line with one missing field and one unknown field.
+    with open(f"{scratch}/f.json", "w") as f:
+        f.write('{"title_ID": {"value": "tt0000001"}, "cost": {"value": "5"}, "extra": 1}\n')
+    line = read_json_lines(spark, f"{scratch}/f.json", BOX_OFFICE_FEED_LINE).first()
+    assert line["title_ID"]["value"] == "tt0000001" and line["titleLabel"] is None
