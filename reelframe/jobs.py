@@ -4,9 +4,9 @@
 ``name_basics``, ``title_principals``, ``box_office_feed``,
 ``credit_batches``) as Parquet, TSV or gzip TSV.  Jobs that store tables
 write them under a fresh folder inside the shared folder of the session
-(``spark.checkpoint.dir``).  Defaults are the parameters of the original
-workload; every job is also available with other parameters through the
-functions of ``reelframe.plans``.
+(``spark.checkpoint.dir``).  Each job answers its question with the standard
+parameters (names, years, thresholds); the functions of ``reelframe.plans``
+take the same questions with any parameters.
 
 Run one from the command line with ``python -m reelframe JOB DATA_DIR``.
 """
