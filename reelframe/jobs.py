@@ -358,7 +358,8 @@ def feed_titles_with_several_matches(spark: SparkSession, data_dir: str) -> Data
 
 def linkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, _ = _docs(spark, data_dir)
-    cleaned = linkage.clean_feed(read_feed(spark, data_dir))
+    # The three figures share the cleaned feed: store it once instead of cleaning three times.
+    cleaned = save_table(linkage.clean_feed(read_feed(spark, data_dir)), f"{run_dir(spark, 'feed')}/clean_feed")
     return linkage.linkage_report(
         linkage.enrich_by_title(docs, cleaned),
         linkage.count_enriched(linkage.enrich_by_id(docs, cleaned)),

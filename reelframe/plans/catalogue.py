@@ -122,7 +122,11 @@ def catalogue_titles(basics: DataFrame, ratings: DataFrame) -> DataFrame:
         F.col("endYear").alias("end_year"),
         F.col("runtimeMinutes").alias("runtime"),
     )
-    rates = ratings.select("tconst", F.col("averageRating").alias("avg_rating"), F.col("numVotes").alias("num_votes"))
+    # One row per rated title (the dump holds at most one).  Grouping by the key lets the
+    # optimizer drop the whole join from plans that read neither rating column.
+    rates = ratings.groupBy("tconst").agg(
+        F.max("averageRating").alias("avg_rating"), F.max("numVotes").alias("num_votes")
+    )
     return titles.join(rates, "tconst", "left").drop("tconst")
 
 
