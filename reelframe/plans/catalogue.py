@@ -210,6 +210,32 @@ class Catalogue:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Catalogue":
         return cls(read_dumps(spark, folder))
 
+    @classmethod
+    def from_published(cls, spark: SparkSession, out_dir: str) -> "Catalogue":
+        """The published catalogue of ``out_dir``: queries read the stored tables, not the dumps.
+
+        Build once with ``publish_catalogue``, then answer many questions from
+        the stored tables (the materialised form of every catalogue table).
+        """
+        tables = read_published_catalogue(spark, out_dir)
+        cat = cls({})
+        cat.__dict__.update(
+            titles=tables["title"],
+            title_ids=tables["title"].select("title_id"),
+            genres=tables["genre"],
+            title_genres=tables["title_genre"],
+            members=tables["member"],
+            characters=tables["character"],
+            cast_roles=tables["actor_title_character"],
+        )
+        version = spark.read.json(f"{out_dir.rstrip('/')}/_current").first()["version"]
+        cat.__dict__["title_roles"] = read_title_roles(spark, f"{out_dir.rstrip('/')}/v={version}")
+        cat.__dict__["genre_pairs"] = tables["title_genre"].join(tables["genre"], "genre_id").select("title_id", "genre")
+        cat.__dict__["cast_role_names"] = (
+            tables["actor_title_character"].join(tables["character"], "character_id").select("actor_id", "title_id", "character")
+        )
+        return cat
+
     @cached_property
     def titles(self) -> DataFrame:
         return catalogue_titles(self.dumps["title_basics"], self.dumps["title_ratings"])

@@ -132,3 +132,22 @@ def test_jobs_store_tables_in_the_shared_folder(spark, scratch):
     counts = {r["table"]: r["rows"] for r in jobs.build_movie_schema(spark, folder).collect()}
     assert counts == {"movie": 3, "rating": 1, "person": 3, "actor": 2, "writer": 0, "director": 1, "producer": 0}
     assert spark.sparkContext.getCheckpointDir()
+
+
+def test_queries_over_the_published_catalogue_equal_queries_over_dumps(spark, data_root, scratch):
+    from reelframe.plans import analytics, documents, views
+    from reelframe.plans.catalogue import publish_catalogue
+
+    folder = str(data_root / "sf0.001")
+    raw = Catalogue.from_folder(spark, folder)
+    publish_catalogue(spark, Catalogue.from_folder(spark, folder), f"{scratch}/cat", version="1")
+    stored = Catalogue.from_published(spark, f"{scratch}/cat")
+    checks = [
+        analytics.rel_long_run_producers,
+        analytics.rel_actors_by_role,
+        analytics.rel_credits_without_role,
+        lambda c: documents.title_documents(c),
+        lambda c: views.global_prolific_actors(views.global_views(views.sources(c)), more_than=2),
+    ]
+    for q in checks:
+        assert sorted(map(repr, q(raw).collect())) == sorted(map(repr, q(stored).collect()))
