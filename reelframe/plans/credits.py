@@ -7,8 +7,8 @@ in ascending ``batch_no``.
 
 Every check that does not depend on earlier decisions runs for all batches at
 once as distributed aggregates and anti-joins.  What remains sequential is
-the rare key shared by two batches: only those (key, batch) rows reach the
-driver, which walks the batches in order.  Accepted rows are written in one
+the rare key shared by two batches; those are settled in distributed rounds
+that each decide at least the earliest undecided batch.  Accepted rows are written in one
 job, one folder per batch under ``appended/``, followed by a decision log;
 the base table is referenced, never copied.  A rerun finds the log and applies
 nothing twice; a run stopped before the log rewrites the same folders.
@@ -44,30 +44,45 @@ def batch_checks(target: DataFrame, batches: DataFrame, basics: DataFrame, names
     )
 
 
+def _late_rejections(shared: DataFrame) -> DataFrame:
+    """Batches that lose a shared key to an earlier accepted batch, found in rounds.
+
+    ``shared`` holds ``(batch_no, tconst, ordering)`` for keys held by more than
+    one clean batch.  Each round accepts every live batch that is the earliest
+    live holder of all its shared keys (any earlier holder is already
+    rejected), then rejects every holder of a key an accepted batch holds
+    with a later number.  The earliest undecided batch is always decided, so
+    the rounds end; each is a pair of distributed aggregates and joins, and
+    only a count reaches the driver.
+    """
+    spark = shared.sparkSession
+    none = spark.createDataFrame([], "batch_no bigint")
+    accepted, rejected = none, none
+    batches = shared.select("batch_no").distinct().checkpoint(eager=True)
+    while True:
+        live = shared.join(rejected, "batch_no", "left_anti")
+        first = live.groupBy(*KEY).agg(F.min("batch_no").alias("_first"))
+        earliest = live.join(first, KEY).groupBy("batch_no").agg(F.min((F.col("_first") == F.col("batch_no")).cast("int")).alias("_ok"))
+        accepted = accepted.unionByName(earliest.where("_ok = 1").select("batch_no")).distinct().checkpoint(eager=True)
+        taken = shared.join(accepted, "batch_no", "left_semi").select(*KEY, F.col("batch_no").alias("_owner"))
+        losers = shared.join(taken, KEY).where(F.col("batch_no") > F.col("_owner")).select("batch_no")
+        rejected = rejected.unionByName(losers).distinct().checkpoint(eager=True)
+        if batches.join(accepted, "batch_no", "left_anti").join(rejected, "batch_no", "left_anti").isEmpty():
+            return rejected
+
+
 def decide(target: DataFrame, batches: DataFrame, basics: DataFrame, names: DataFrame) -> DataFrame:
     """``batch_no, rows, accepted`` for every batch, applying batches in order."""
-    spark = batches.sparkSession
     checks = batch_checks(target, batches, basics, names)
     clean = batches.join(checks.where("clean").select("batch_no"), "batch_no", "left_semi")
     # Keys held by more than one clean batch: only these make a decision depend on earlier ones.
     shared = clean.select("batch_no", *KEY).distinct()
     multi = shared.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    conflicts = shared.join(multi, KEY, "left_semi").collect()
-    keys_of: dict[int, set] = {}
-    for r in conflicts:
-        keys_of.setdefault(int(r["batch_no"]), set()).add((r["tconst"], r["ordering"]))
-    verdicts = checks.select("batch_no", "rows", "clean").orderBy("batch_no")
-    if not keys_of:
+    shared = shared.join(multi, KEY, "left_semi")
+    verdicts = checks.select("batch_no", "rows", "clean")
+    if shared.isEmpty():
         return verdicts.select("batch_no", "rows", F.col("clean").alias("accepted"))
-    rejected = []
-    used: set = set()
-    for batch_no in sorted(keys_of):
-        keys = keys_of[batch_no]
-        if keys & used:
-            rejected.append(batch_no)
-        else:
-            used |= keys
-    late = spark.createDataFrame([(b,) for b in rejected], "batch_no bigint").withColumn("_late", F.lit(True))
+    late = _late_rejections(shared).withColumn("_late", F.lit(True))
     out = verdicts.join(late, "batch_no", "left")
     return out.select("batch_no", "rows", (F.col("clean") & F.col("_late").isNull()).alias("accepted"))
 

@@ -151,3 +151,24 @@ def test_queries_over_the_published_catalogue_equal_queries_over_dumps(spark, da
     ]
     for q in checks:
         assert sorted(map(repr, q(raw).collect())) == sorted(map(repr, q(stored).collect()))
+
+
+def test_batch_conflict_chains_follow_batch_order(spark, scratch):
+    folder = write_inputs(
+        spark,
+        f"{scratch}/in",
+        basics=[title(1), title(2)],
+        names=[person(1, "Ann")],
+        principals=[credit(1, 1, 1)],
+        batches=[
+            (1, *credit(2, 11, 1)), (1, *credit(2, 21, 1)),  # holds A and X
+            (2, *credit(2, 11, 1)), (2, *credit(2, 12, 1)),  # A again (loses to 1), B
+            (3, *credit(2, 12, 1)), (3, *credit(2, 13, 1)),  # B (batch 2 was rejected, so B is free), C
+            (4, *credit(2, 13, 1)),                          # C (loses to 3)
+            (5, *credit(2, 21, 1)), (5, *credit(2, 14, 1)),  # X (loses to 1)
+        ],
+    )
+    raw = read_dumps(spark, folder)
+    batches = spark.read.parquet(f"{folder}/credit_batches.parquet")
+    log = credits.append_credit_batches(raw["title_principals"], batches, raw["title_basics"], raw["name_basics"], f"{scratch}/c")
+    assert {r["batch_no"]: r["accepted"] for r in log.collect()} == {1: True, 2: False, 3: True, 4: False, 5: False}
