@@ -4,8 +4,10 @@ Support is an absolute, inclusive count of baskets.  Items of a set are kept
 in descending order.  Level k is found from occurrence rows ``(basket,
 items)`` of the frequent (k-1)-sets: each is extended, inside its basket, by
 a frequent item smaller than its smallest item, and the extensions are counted
-with a partial aggregate.  Every frequent k-set extends its frequent
-(k-1)-prefix, so the search is complete, and only sets that are frequent at
+with a partial aggregate.  From level three on, a set grows only by a
+frequent pair that starts at its smallest item, joined on (basket, item).
+Every frequent k-set is its frequent (k-1)-prefix plus the second item of a
+frequent pair, so the search is complete, and only sets that are frequent at
 the previous level ever grow.  Each level is stored as it completes, which
 also cuts the lineage of the next level.
 """
@@ -47,19 +49,33 @@ def frequent_itemsets(
         pairs.join(level_sets.select(F.col("items")[0].alias("item")), "item", "left_semi"), f"{out_dir}/occurrences/1"
     )
     occurrences = singles.select("basket", F.array("item").alias("items"))
+    pair_steps = None
     level = 1
     while not level_sets.isEmpty() and (max_level is None or level < max_level):
         level += 1
-        smallest = F.element_at("items", -1)
-        extended = occurrences.join(singles, "basket").where(F.col("item") < smallest).select(
-            "basket", F.concat("items", F.array("item")).alias("items")
-        )
+        if pair_steps is None:
+            # Level two: pairs of frequent items inside a basket.
+            extended = occurrences.join(singles, "basket").where(F.col("item") < F.element_at("items", -1)).select(
+                "basket", F.concat("items", F.array("item")).alias("items")
+            )
+        else:
+            # Level three on: extend by a frequent pair that starts at the set's smallest item.
+            # Every frequent set ends in a frequent pair, so nothing is missed, and the join on
+            # (basket, item) spreads a large basket over many keys.
+            tails = occurrences.withColumn("_last", F.element_at("items", -1))
+            extended = tails.join(pair_steps, ["basket", "_last"]).select(
+                "basket", F.concat("items", F.array("_next")).alias("items")
+            )
         counted = extended.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
         kept = counted.where(F.col("support") >= min_support).withColumn("level", F.lit(level))
         level_sets = save_table(kept, f"{out_dir}/levels/{level}")
         occurrences = save_table(
             extended.join(level_sets.select("items"), "items", "left_semi"), f"{out_dir}/occurrences/{level}"
         )
+        if level == 2:
+            pair_steps = occurrences.select(
+                "basket", F.col("items")[0].alias("_last"), F.col("items")[1].alias("_next")
+            )
     stored = spark.read.schema("items array<bigint>, support bigint, level int").parquet(
         *[f"{out_dir}/levels/{k}" for k in range(1, level + 1)]
     )
