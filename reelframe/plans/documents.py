@@ -38,7 +38,8 @@ def _title_children(cat: Catalogue) -> dict[str, DataFrame]:
     children = {
         "genres": cat.genre_pairs.groupBy("title_id").agg(F.array_sort(F.collect_list("genre")).alias("genres")),
     }
-    roles = cat.cast_role_names.groupBy("title_id", "actor_id").agg(
+    # Routed by title once: both groupings below (title and actor, then title) reuse that split.
+    roles = cat.cast_role_names.repartition("title_id").groupBy("title_id", "actor_id").agg(
         F.array_sort(F.collect_list(replace_quotes("character"))).alias("roles")
     )
     children["actors"] = roles.groupBy("title_id").agg(
