@@ -8,10 +8,11 @@ in ascending ``batch_no``.
 Every check that does not depend on earlier decisions runs for all batches at
 once as distributed aggregates and anti-joins.  What remains sequential is
 the rare key shared by two batches; those are settled in distributed rounds
-that each decide at least the earliest undecided batch.  Accepted rows are written in one
-job, one folder per batch under ``appended/``, followed by a decision log;
-the base table is referenced, never copied.  A rerun finds the log and applies
-nothing twice; a run stopped before the log rewrites the same folders.
+that each decide at least the earliest undecided batch.  The decisions are
+stored first, then the accepted rows in one job (one folder per batch under
+``appended/``), then a commit marker; the base table is referenced, never
+copied.  A rerun that finds the marker applies nothing again; a run stopped
+before it rewrites the same folders.
 """
 
 from __future__ import annotations
