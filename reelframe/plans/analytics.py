@@ -161,13 +161,23 @@ def top_long_run_producers(basics: DataFrame, names: DataFrame, principals: Data
 
 
 def raw_actors_by_role(
-    basics: DataFrame, names: DataFrame, principals: DataFrame, roles: tuple[str, ...] = ("Jesus", "Christ")
+    basics: DataFrame,
+    names: DataFrame,
+    principals: DataFrame,
+    roles: tuple[str, ...] = ("Jesus", "Christ"),
+    sole_role: bool = True,
 ) -> DataFrame:
-    """Living ``actor`` credits whose only listed role is one of ``roles``; repeats kept."""
+    """Living ``actor`` credits whose only listed role is one of ``roles``; repeats kept.
+
+    With ``sole_role`` false a credit matches when any of its listed roles is
+    one of ``roles``.
+    """
     parsed = parse_string_array("characters")
-    credits = principals.where(
-        (F.col("category") == "actor") & (F.size(parsed) == 1) & parsed[0].isin(*roles)
-    ).select("tconst", "nconst")
+    if sole_role:
+        match = (F.size(parsed) == 1) & parsed[0].isin(*roles)
+    else:
+        match = F.coalesce(F.arrays_overlap(parsed, F.array(*[F.lit(r) for r in roles])), F.lit(False))
+    credits = principals.where((F.col("category") == "actor") & match).select("tconst", "nconst")
     living = names.where(F.col("deathYear").isNull()).select("nconst", "primaryName", "deathYear")
     known = credits.join(basics.select("tconst"), "tconst", "left_semi")
     return known.join(living, "nconst").select("nconst", "primaryName", "deathYear")

@@ -27,7 +27,7 @@ def member_documents(members: DataFrame) -> DataFrame:
     )
 
 
-def _title_children(cat: Catalogue) -> dict[str, DataFrame]:
+def _title_children(cat: Catalogue, quotes: bool = True) -> dict[str, DataFrame]:
     """One aggregate per child array, each grouped by title.
 
     Every aggregate has ``title_id`` as its only grouping key, so when a query
@@ -40,7 +40,7 @@ def _title_children(cat: Catalogue) -> dict[str, DataFrame]:
     }
     # Routed by title once: both groupings below (title and actor, then title) reuse that split.
     roles = cat.cast_role_names.repartition("title_id").groupBy("title_id", "actor_id").agg(
-        F.array_sort(F.collect_list(replace_quotes("character"))).alias("roles")
+        F.array_sort(F.collect_list(replace_quotes("character") if quotes else F.col("character"))).alias("roles")
     )
     children["actors"] = roles.groupBy("title_id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("actor_id").alias("actor"), F.col("roles")))).alias("actors")
@@ -51,20 +51,27 @@ def _title_children(cat: Catalogue) -> dict[str, DataFrame]:
     return children
 
 
-def title_documents(cat: Catalogue) -> DataFrame:
-    """One nested document per catalogue title; an array with no element is NULL."""
+def title_documents(cat: Catalogue, replace_double_quotes: bool = True) -> DataFrame:
+    """One nested document per catalogue title; an array with no element is NULL.
+
+    Double quotes in type, titles and role names become single quotes unless
+    ``replace_double_quotes`` is false (then text is kept as stored).
+    """
+    def text(c: str):
+        return replace_quotes(c) if replace_double_quotes else F.col(c)
+
     docs = cat.titles.select(
         "title_id",
-        replace_quotes("type").alias("type"),
-        replace_quotes("title").alias("title"),
-        replace_quotes("original_title").alias("originaltitle"),
+        text("type").alias("type"),
+        text("title").alias("title"),
+        text("original_title").alias("originaltitle"),
         F.col("start_year").alias("startyear"),
         F.col("end_year").alias("endyear"),
         "runtime",
         F.col("avg_rating").alias("avgrating"),
         F.col("num_votes").alias("numvotes"),
     )
-    for child in _title_children(cat).values():
+    for child in _title_children(cat, replace_double_quotes).values():
         docs = docs.join(child, "title_id", "left")
     return docs.select(
         F.col("title_id").alias("_id"),
@@ -118,6 +125,10 @@ def write_lookup_layout(members: DataFrame, movies: DataFrame, out_dir: str) ->
 # ---------------------------------------------------------------------------
 
 
+def _living(members: DataFrame, alive_only: bool) -> DataFrame:
+    return members.where(F.col("deathYear").isNull()) if alive_only else members
+
+
 def _crew_pairs(docs: DataFrame, array_col: str) -> DataFrame:
     """Distinct ``(title, member)`` pairs from an id array of the documents."""
     return docs.select(F.col("_id").alias("title_id"), F.explode(F.array_distinct(array_col)).alias("member_id"))
@@ -146,31 +157,38 @@ def doc_genre_producers(
     genre: str = "Talk-Show",
     year: int = 2017,
     min_count: int = 50,
+    alive_only: bool = False,
 ) -> DataFrame:
-    """Producer names containing ``name`` with at least ``min_count`` such titles; namesakes merge."""
+    """Producer names containing ``name`` with at least ``min_count`` such titles; namesakes merge.
+
+    ``alive_only`` keeps only members without a death year.
+    """
     kept = docs.where(F.array_contains("genres", genre) & (F.col("startyear") == year))
-    people = members.where(F.col("name").contains(name)).select(F.col("_id").alias("member_id"), "name")
+    people = _living(members, alive_only).where(F.col("name").contains(name)).select(F.col("_id").alias("member_id"), "name")
     pairs = _crew_pairs(kept, "producers").join(people, "member_id")
     counted = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("count"))
     return counted.where(F.col("count") >= min_count)
 
 
-def doc_writer_avg_runtime(docs: DataFrame, members: DataFrame, name: str = "Bhardwaj") -> DataFrame:
+def doc_writer_avg_runtime(docs: DataFrame, members: DataFrame, name: str = "Bhardwaj", alive_only: bool = False) -> DataFrame:
     """Mean runtime over (writer, title) pairs of writers whose name contains ``name``.
 
-    No row when no pair exists.
+    No row when no pair exists.  ``alive_only`` keeps only living writers.
     """
     writers = docs.select(F.explode(F.array_distinct("writers")).alias("member_id"), "runtime")
-    people = members.where(F.col("name").contains(name)).select(F.col("_id").alias("member_id"))
+    people = _living(members, alive_only).where(F.col("name").contains(name)).select(F.col("_id").alias("member_id"))
     pairs = writers.join(people, "member_id", "left_semi")
     summary = pairs.agg(F.avg("runtime").alias("avg_runtime"), F.count(F.lit(1)).alias("_pairs"))
     return summary.where(F.col("_pairs") > 0).select("avg_runtime")
 
 
-def doc_long_run_producers(docs: DataFrame, members: DataFrame, runtime: int = 120) -> DataFrame:
-    """Producer names with their number of movies of at least ``runtime`` minutes."""
+def doc_long_run_producers(docs: DataFrame, members: DataFrame, runtime: int = 120, alive_only: bool = False) -> DataFrame:
+    """Producer names with their number of movies of at least ``runtime`` minutes.
+
+    ``alive_only`` keeps only living producers.
+    """
     kept = docs.where((F.col("type") == "movie") & (F.col("runtime") >= runtime))
-    people = members.select(F.col("_id").alias("member_id"), "name")
+    people = _living(members, alive_only).select(F.col("_id").alias("member_id"), "name")
     pairs = _crew_pairs(kept, "producers").join(people, "member_id")
     return pairs.groupBy("name").agg(F.count(F.lit(1)).alias("titles"))
 

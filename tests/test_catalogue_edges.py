@@ -175,3 +175,33 @@ def test_publish_refuses_broken_keys_and_keeps_last_version(spark, scratch):
         publish_catalogue(spark, Catalogue.from_folder(spark, bad), out, version="2")
     current = read_published_catalogue(spark, out)
     assert current["title"].count() == 1 and current["actor_title_character"].count() == 1
+
+
+def test_variant_switches(spark, scratch):
+    from reelframe.plans import analytics, documents
+    from reelframe.sources.readers import read_dumps
+
+    folder = write_inputs(
+        spark,
+        scratch,
+        basics=[title(1, runtime=130, name='The "Big" One'), title(2)],
+        names=[person(1, "Dee Live"), person(2, "Dee Gone", death=1999), person(3, "Al Role")],
+        principals=[
+            credit(1, 1, 1, "producer", None),
+            credit(1, 2, 2, "producer", None),
+            credit(2, 1, 3, characters='["Jesus","Guard, Second"]'),
+            credit(1, 3, 3, characters='["A \\"quoted\\" part"]'),
+        ],
+    )
+    cat = Catalogue.from_folder(spark, folder)
+    docs, members = documents.title_documents(cat), documents.member_documents(cat.members)
+    assert documents.doc_long_run_producers(docs, members).count() == 2
+    assert [r["name"] for r in documents.doc_long_run_producers(docs, members, alive_only=True).collect()] == ["Dee Live"]
+    raw = read_dumps(spark, folder)
+    args = (raw["title_basics"], raw["name_basics"], raw["title_principals"])
+    assert analytics.raw_actors_by_role(*args).count() == 0
+    assert analytics.raw_actors_by_role(*args, sole_role=False).count() == 1
+    kept = {r["_id"]: r for r in documents.title_documents(cat, replace_double_quotes=False).collect()}
+    swapped = {r["_id"]: r for r in docs.collect()}
+    assert kept[1]["title"] == 'The "Big" One' and swapped[1]["title"] == "The 'Big' One"
+    assert kept[1]["actors"][0]["roles"] == ['A "quoted" part'] and swapped[1]["actors"][0]["roles"] == ["A 'quoted' part"]
