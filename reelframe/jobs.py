@@ -21,7 +21,7 @@ from reelframe.operators import itemsets as fi
 from reelframe.operators import kmeans as km
 from reelframe.plans import analytics, catalogue, credits, documents, linkage, mining, views
 from reelframe.plans.catalogue import Catalogue, row_counts
-from reelframe.session import run_dir
+from reelframe.session import concurrently, run_dir
 from reelframe.sources.readers import read_credit_batches, read_dumps, read_feed, read_json_arrays
 from reelframe.sources.sinks import save_table, write_json_arrays, write_json_lines
 
@@ -45,19 +45,27 @@ def build_movie_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dumps into the seven movies-only tables, store them, report row counts.
 
     The four crew tables are computed in one pass and written as one table
-    split into a folder per role.
+    split into a folder per role; the independent tables are written at the
+    same time.
     """
     out = run_dir(spark, "movie_schema")
     raw = read_dumps(spark, data_dir)
-    movies = save_table(catalogue.movie_titles(raw["title_basics"], raw["title_ratings"]), f"{out}/movie")
-    stored = {
-        "movie": movies,
-        "rating": save_table(catalogue.movie_ratings(raw["title_ratings"]), f"{out}/rating"),
-        "person": save_table(catalogue.movie_people(raw["name_basics"]), f"{out}/person"),
-    }
+    movies = catalogue.movie_titles(raw["title_basics"], raw["title_ratings"])
     crew = catalogue.movie_crew(raw["title_principals"], movies, raw["name_basics"])
-    crew.write.mode("errorifexists").partitionBy("role").parquet(f"{out}/crew")
-    stored_crew = spark.read.schema("title_id bigint, person_id bigint, role string").parquet(f"{out}/crew")
+
+    def write_crew() -> DataFrame:
+        crew.write.mode("errorifexists").partitionBy("role").parquet(f"{out}/crew")
+        return spark.read.schema("title_id bigint, person_id bigint, role string").parquet(f"{out}/crew")
+
+    stored = concurrently(
+        {
+            "movie": lambda: save_table(movies, f"{out}/movie"),
+            "rating": lambda: save_table(catalogue.movie_ratings(raw["title_ratings"]), f"{out}/rating"),
+            "person": lambda: save_table(catalogue.movie_people(raw["name_basics"]), f"{out}/person"),
+            "crew": write_crew,
+        }
+    )
+    stored_crew = stored.pop("crew")
     for role in catalogue.MOVIE_CREW_ROLES:
         stored[role] = stored_crew.where(F.col("role") == role).select("title_id", "person_id")
     return row_counts(stored)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.columns import parse_string_array, person_id, split_list, title_id
 from reelframe.operators.constraints import ForeignKey, NotNull, PrimaryKey, check_constraints
 from reelframe.operators.dictionary import dense_ids
+from reelframe.session import concurrently
 from reelframe.sources.readers import read_dumps
 from reelframe.sources.sinks import save_table
 
@@ -286,18 +287,37 @@ class Catalogue:
 
         Each table is computed a single time and later tables are built from
         the files of earlier ones, so shared inputs (the role bridges feed the
-        cast roles and four published tables) are never recomputed.  The role
+        cast roles and four published tables) are never recomputed.  Tables
+        that do not read each other are written at the same time.  The role
         bridges are written once, split into one folder per role.
         """
-        spark = self.titles.sparkSession
-        self.__dict__["titles"] = save_table(self.titles, f"{folder}/title")
-        self.__dict__["title_ids"] = self.titles.select("title_id")
-        self.__dict__["genres"] = save_table(self.genres, f"{folder}/genre")
-        self.__dict__["title_genres"] = save_table(self.title_genres, f"{folder}/title_genre")
-        self.__dict__["members"] = save_table(self.members, f"{folder}/member")
-        self.title_roles.write.mode("errorifexists").partitionBy("role").parquet(f"{folder}/title_role")
-        self.__dict__["title_roles"] = read_title_roles(spark, folder)
-        self.__dict__["characters"] = save_table(self.characters, f"{folder}/character")
+        spark = self.dumps["title_basics"].sparkSession
+
+        def roles() -> DataFrame:
+            self.title_roles.write.mode("errorifexists").partitionBy("role").parquet(f"{folder}/title_role")
+            return read_title_roles(spark, folder)
+
+        def genres_then_bridge() -> tuple[DataFrame, DataFrame]:
+            genres = save_table(self.genres, f"{folder}/genre")
+            self.__dict__["genres"] = genres
+            return genres, save_table(self.title_genres, f"{folder}/title_genre")
+
+        first = concurrently(
+            {
+                "titles": lambda: save_table(self.titles, f"{folder}/title"),
+                "members": lambda: save_table(self.members, f"{folder}/member"),
+                "characters": lambda: save_table(self.characters, f"{folder}/character"),
+                "roles": roles,
+                "genres": genres_then_bridge,
+            }
+        )
+        self.__dict__["titles"] = first["titles"]
+        self.__dict__["title_ids"] = first["titles"].select("title_id")
+        self.__dict__["members"] = first["members"]
+        self.__dict__["characters"] = first["characters"]
+        self.__dict__["title_roles"] = first["roles"]
+        self.__dict__["genres"], self.__dict__["title_genres"] = first["genres"]
+        self.__dict__.pop("cast_role_names", None)
         self.__dict__["cast_roles"] = save_table(self.cast_roles, f"{folder}/actor_title_character")
         return self.tables()
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from reelframe.functions.columns import replace_quotes
 from reelframe.plans.catalogue import Catalogue, row_counts
+from reelframe.session import concurrently
 from reelframe.sources.sinks import write_for_lookup, write_json_lines
 
 _CREW = ("director", "producer", "writer")
@@ -95,8 +96,12 @@ def export_documents(members: DataFrame, movies: DataFrame, out_dir: str) -> Dat
     """Write both collections as JSON lines (NULL fields omitted) and count them back."""
     spark = members.sparkSession
     paths = {"members": f"{out_dir}/members", "movies": f"{out_dir}/movies"}
-    write_json_lines(members, paths["members"])
-    write_json_lines(movies, paths["movies"])
+    concurrently(
+        {
+            "members": lambda: write_json_lines(members, paths["members"]),
+            "movies": lambda: write_json_lines(movies, paths["movies"]),
+        }
+    )
     stored = {
         "members": spark.read.schema(members.schema).json(paths["members"]),
         "movies": spark.read.schema(movies.schema).json(paths["movies"]),
@@ -111,8 +116,12 @@ def write_lookup_layout(members: DataFrame, movies: DataFrame, out_dir: str) ->
     the prefix, and a start-year filter reads one folder.
     """
     spark = members.sparkSession
-    write_for_lookup(members, f"{out_dir}/members", range_by=["name"], sort_by=["name"])
-    write_for_lookup(movies, f"{out_dir}/movies", partition_by=["startyear"], sort_by=["_id"])
+    concurrently(
+        {
+            "members": lambda: write_for_lookup(members, f"{out_dir}/members", range_by=["name"], sort_by=["name"]),
+            "movies": lambda: write_for_lookup(movies, f"{out_dir}/movies", partition_by=["startyear"], sort_by=["_id"]),
+        }
+    )
     stored = {
         "members": spark.read.schema(members.schema).parquet(f"{out_dir}/members"),
         "movies": spark.read.schema(movies.schema).parquet(f"{out_dir}/movies"),

@@ -9,9 +9,14 @@ a cluster).  The folder is read from the session; callers that run without one
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "reelframe") -> SparkSession:
     """A session with adaptive execution, skew-join splitting and no web UI."""
@@ -49,3 +54,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions at the same time, one thread per action.
+
+    Spark accepts jobs from several threads of one session and schedules
+    them side by side, so independent writes (tables that do not read each
+    other) finish in the time of the slowest instead of the sum.  The first
+    failure is raised after all actions end.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
