@@ -172,3 +172,15 @@ def test_batch_conflict_chains_follow_batch_order(spark, scratch):
     batches = spark.read.parquet(f"{folder}/credit_batches.parquet")
     log = credits.append_credit_batches(raw["title_principals"], batches, raw["title_basics"], raw["name_basics"], f"{scratch}/c")
     assert {r["batch_no"]: r["accepted"] for r in log.collect()} == {1: True, 2: False, 3: True, 4: False, 5: False}
+
+
+def test_exported_documents_read_back_equal_their_rows(spark, data_root, scratch):
+    from tests.helpers import bag
+
+    cat = Catalogue.from_folder(spark, str(data_root / "odd"))
+    docs, members = title_documents(cat), member_documents(cat.members)
+    export_documents(members, docs, f"{scratch}/out")
+    back_docs = spark.read.schema(docs.schema).json(f"{scratch}/out/movies")
+    back_members = spark.read.schema(members.schema).json(f"{scratch}/out/members")
+    assert bag(back_docs.collect()) == bag(docs.collect())
+    assert bag(back_members.collect()) == bag(members.collect())
