@@ -184,3 +184,20 @@ def test_exported_documents_read_back_equal_their_rows(spark, data_root, scratch
     back_members = spark.read.schema(members.schema).json(f"{scratch}/out/members")
     assert bag(back_docs.collect()) == bag(docs.collect())
     assert bag(back_members.collect()) == bag(members.collect())
+
+
+def test_lookup_layout_round_trip_and_pruning(spark, data_root, scratch):
+    import contextlib
+    import io
+
+    from tests.helpers import bag
+
+    cat = Catalogue.from_folder(spark, str(data_root / "odd"))
+    docs = title_documents(cat)
+    write_lookup_layout(cat.members, docs, f"{scratch}/lk")
+    back = spark.read.schema(docs.schema).parquet(f"{scratch}/lk/movies").select(*docs.columns)
+    assert bag(back.collect()) == bag(docs.collect())
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        back.where("startyear = 2001").explain()
+    assert "PartitionFilters: [isnotnull(startyear" in buf.getvalue()
