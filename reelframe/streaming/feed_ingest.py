@@ -3,7 +3,9 @@
 Feed files landing in a folder are read as a stream (Parquet or JSON lines,
 with the declared feed schema).  Each micro-batch is cleaned exactly as the
 batch cleaner does, and the rule that only the first line per id keeps
-``_id`` holds across batches through a table of ids already seen.
+``_id`` holds across batches through a table of ids already seen.  Lines are
+expected to land in ascending ``line_no`` (a later file holds later lines);
+the file source takes files oldest first, ``files_per_batch`` at a time.
 
 Exactly-once output without a transactional table format: every micro-batch
 writes its cleaned lines to ``table/batch=<id>`` and its newly seen ids to
