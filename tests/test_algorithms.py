@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import itertools
 import random
+import tempfile
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from reelframe.operators import dependencies as fd
 from reelframe.operators import itemsets as fi
@@ -216,3 +219,16 @@ def test_multi_column_left_side_found_by_membership(spark):
 def test_empty_input_every_pair_holds(spark):
     df = spark.createDataFrame([], "a int, b int")
     assert {r["holds"] for r in fd.fd_holds(df, ["a", "b"]).collect()} == {True}
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.dictionaries(st.integers(1, 30), st.sets(st.integers(1, 7), min_size=1, max_size=5), min_size=1, max_size=25),
+    st.integers(2, 4),
+)
+def test_itemsets_property(spark, baskets, support):
+    rows = [(m, a) for m, b in baskets.items() for a in b]
+    df = spark.createDataFrame(rows, "movie long, actor long")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = {tuple(r["items"]): r["support"] for r in fi.frequent_itemsets(df, "movie", "actor", support, f"{out}/l").collect()}
+    assert got == _brute_itemsets(baskets, support)
