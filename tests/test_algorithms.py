@@ -232,3 +232,20 @@ def test_itemsets_property(spark, baskets, support):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = {tuple(r["items"]): r["support"] for r in fi.frequent_itemsets(df, "movie", "actor", support, f"{out}/l").collect()}
     assert got == _brute_itemsets(baskets, support)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 2, None]), st.sampled_from(["x", "y", None]), st.sampled_from([5, 6])), min_size=1, max_size=12))
+def test_dependencies_property(spark, rows):
+    cols = ["a", "b", "c"]
+    df = spark.createDataFrame(rows, "a int, b string, c int")
+    for nulls in ("ignore", "value"):
+        got = {(tuple(r["lhs"]), r["rhs"]) for r in fd.fd_discover_all(df, cols, nulls=nulls).collect()}
+        want = {
+            (lhs, a)
+            for size in (1, 2)
+            for lhs in itertools.combinations(cols, size)
+            for a in cols
+            if a not in lhs and _holds(rows, cols, lhs, a, nulls)
+        }
+        assert got == want
