@@ -60,3 +60,9 @@ def test_singleton_groups_need_no_join(spark):
 
     plan = plan_of(keep_singleton_groups(spark.range(100).selectExpr("id % 7 AS k", "id AS v"), ["k"]))
     assert "Join" not in plan
+
+
+def test_unread_rating_join_is_dropped(spark, small_dir):
+    for name in ("rel_long_run_producers", "doc_long_run_producers", "feature_movies"):
+        assert "title_ratings" not in plan_of(getattr(jobs, name)(spark, small_dir)), name
+    assert "title_ratings" in plan_of(jobs.catalogue_titles(spark, small_dir))
