@@ -63,6 +63,6 @@ def test_singleton_groups_need_no_join(spark):
 
 
 def test_unread_rating_join_is_dropped(spark, small_dir):
-    for name in ("rel_long_run_producers", "doc_long_run_producers", "feature_movies"):
+    for name in ("rel_long_run_producers", "doc_long_run_producers", "movies_in_genre"):
         assert "title_ratings" not in plan_of(getattr(jobs, name)(spark, small_dir)), name
-    assert "title_ratings" in plan_of(jobs.catalogue_titles(spark, small_dir))
+    assert "title_ratings" in plan_of(jobs.feature_movies(spark, small_dir))
