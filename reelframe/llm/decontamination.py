@@ -19,8 +19,8 @@ WIDTH = 13
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# A window takes about 200 bytes with its words, so the broadcast stays under 200 MB.
-BROADCAST_WINDOWS = 1_000_000
+# Each window is sent with seven parts of about 250 bytes, so the broadcast stays under 200 MB.
+BROADCAST_WINDOWS = 100_000
 
 
 def words(text: Column) -> Column:
@@ -28,19 +28,26 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(F.translate(text, UPPER, LOWER), F.lit("")), F.lit(WORD), F.lit(0))
 
 
-def _window_keys(words_col: str, width: int) -> Column:
-    """Fingerprints of all runs of ``width`` words, in order."""
-    w = F.col(words_col)
-    starts = F.when(F.size(w) >= width, F.sequence(F.lit(1), F.size(w) - (width - 1))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, width)))
+def _part(size: int) -> tuple[int, int]:
+    """Words in a part, and the stride at which a document is probed, for windows of ``size`` words."""
+    part = (size + 1) // 2
+    return part, size - part + 1
+
+
+def _probes(size: int) -> Column:
+    """Start (from 0) and fingerprint of the parts of ``w`` at every multiple of the stride."""
+    part, stride = _part(size)
+    w = F.col("w")
+    starts = F.when(F.size(w) >= size, F.sequence(F.lit(0), F.size(w) - part, F.lit(stride))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(w, i + 1, part)).alias("key")))
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
-    """One row per distinct window: key, gram (its words), size and the ids of the items that hold it, as strings."""
+    """One row per distinct window: gram (its words), size and the ids of the items that hold it, as strings."""
     items = benchmark.select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("w")).where(F.size("w") > 0)
     size = F.least(F.size("w"), F.lit(width))
     grams = items.select("item", F.explode(F.transform(F.sequence(F.lit(1), F.size("w") - size + 1), lambda i: F.slice("w", i, size))).alias("gram"))
-    return grams.groupBy("gram").agg(F.collect_set("item").alias("items")).select(F.xxhash64("gram").alias("key"), "gram", F.size("gram").alias("size"), "items")
+    return grams.groupBy("gram").agg(F.collect_set("item").alias("items")).select("gram", F.size("gram").alias("size"), "items")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
@@ -54,14 +61,17 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """
     windows = benchmark_windows(benchmark, text_col=text_col, width=width)
     sizes = [(r["size"], r["n"]) for r in windows.groupBy("size").agg(F.count("*").alias("n")).collect()]
-    if sum(n for _, n in sizes) <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    few = sum(n for _, n in sizes) <= BROADCAST_WINDOWS
     docs = documents.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w"))
     found = None
     for size, _ in sizes:
-        at = docs.select("id", "w", F.posexplode(_window_keys("w", size)).alias("pos", "key"))
-        hits = at.join(windows.where(F.col("size") == size), "key").where(F.slice("w", F.col("pos") + 1, F.lit(size)) == F.col("gram"))
-        hits = hits.select("id", F.struct(F.col("pos").cast("long").alias("start"), (F.col("pos") + size).cast("long").alias("end")).alias("span"), "items")
+        part, stride = _part(size)
+        parts = F.transform(F.sequence(F.lit(0), F.lit(stride - 1)), lambda i: F.struct(i.alias("skip"), F.xxhash64(F.slice("gram", i + 1, part)).alias("key")))
+        known = windows.where(F.col("size") == size).select("gram", "items", F.inline(parts))
+        at = docs.select("id", "w", F.inline(_probes(size)))
+        start = F.col("at") - F.col("skip")
+        hits = at.join(F.broadcast(known) if few else known, "key").where((start >= 0) & (F.slice("w", F.greatest(start, F.lit(0)) + 1, F.lit(size)) == F.col("gram")))
+        hits = hits.select("id", F.struct(start.cast("long").alias("start"), (start + size).cast("long").alias("end")).alias("span"), "items")
         found = hits if found is None else found.unionAll(hits)
     counted = documents.select(F.col(id_col).alias("doc"), F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
     if found is None:
