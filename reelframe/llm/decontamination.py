@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm.tables import table
+from reelframe.llm.tables import table, without
 
 WIDTH = 13
 # Runs of 0-9, a-z and all characters beyond ASCII.
@@ -93,8 +93,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    bad = contamination(documents, benchmark, id_col, text_col).where("contaminated").select(F.col(id_col).alias("_bad_id")).distinct()
-    return documents.join(bad, documents[id_col].eqNullSafe(bad["_bad_id"]), "left_anti")
+    return without(documents, contamination(documents, benchmark, id_col, text_col).where("contaminated").select(id_col), id_col)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

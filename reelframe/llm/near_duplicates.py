@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.components import connected_components
 from reelframe.llm.spans import BYTE_VALUE, mix, ragged, span_hashes, text_slices, window_hashes, word_bounds
-from reelframe.llm.tables import stored, table
+from reelframe.llm.tables import stored, table, without
 
 SHINGLE = 5
 PERCENT = 75
@@ -259,8 +259,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The document with the smallest id of every group of near duplicates, with all its columns."""
-    kept = near_duplicates(documents, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept_id")).distinct()
-    return documents.join(kept, documents[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    groups = near_duplicates(documents, id_col, text_col)
+    return without(documents, groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col), id_col)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

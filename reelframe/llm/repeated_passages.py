@@ -104,12 +104,30 @@ def _located(texts: DataFrame, recurring: DataFrame, width: int, phrase: int, pa
     return texts.groupBy("part").cogroup(recurring.groupBy("part")).applyInArrow(locate, SENT)
 
 
-def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH, phrase: int = PHRASE) -> DataFrame:
+def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, kept: np.ndarray) -> Iterator[bytes]:
+    """The kept words of each text, joined by one space."""
+    sizes = ends[kept] - starts[kept] + 1
+    joined = np.append(data, np.uint8(0x20))[ragged(starts[kept], sizes)]
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    joined[at[1:] - 1] = 0x20
+    bounds = at[np.concatenate([[0], np.cumsum(kept)])[first]]
+    return (joined[a : max(a, b - 1)].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, first: np.ndarray, removed: np.ndarray) -> Iterator[bytes]:
+    """Each text without the removed words and the white space after them."""
+    stops = np.minimum(np.append(starts[1:], len(data))[: len(starts)], offsets[1:][_text_of(first)])
+    keep = np.ones(len(data), bool)
+    keep[ragged(starts[removed], (stops - starts)[removed])] = False
+    return (data[a:b][keep[a:b]].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True))
+
+
+def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH, phrase: int = PHRASE, spacing: bool = False) -> DataFrame:
     """Remove every word inside a run of ``width`` words that also starts anywhere else.
 
     Words are separated by ASCII white space and compared as they are.  Returns one row
     per document row: the id, ``n_words``, ``n_removed`` and ``kept`` (the other words,
-    joined by one space).  Runs never cross documents, may overlap, and are judged on the
+    joined by one space, or with ``spacing`` in their own white space).  Runs never cross documents, may overlap, and are judged on the
     given texts, so all places of a repeated passage are removed; a repeated row repeats
     all its runs.  A null or empty text has no words.
     """
@@ -124,14 +142,9 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
         for ids, keys, data, offsets in received_texts(left):
             starts, ends, _, first = _words(data, offsets)
             removed = covered(known.among(keys, first[:-1]), width, len(starts))
-            kept = ~removed
-            sizes = ends[kept] - starts[kept] + 1
-            joined = np.append(data, np.uint8(0x20))[ragged(starts[kept], sizes)]
-            at = np.concatenate([[0], np.cumsum(sizes)])
-            joined[at[1:] - 1] = 0x20
-            bounds = at[np.concatenate([[0], np.cumsum(kept)])[first]]
             gone = np.diff(np.concatenate([[0], np.cumsum(removed)])[first])
-            out += [(ids[i], n, gone[i], joined[bounds[i] : max(bounds[i], bounds[i + 1] - 1)].tobytes()) for i, n in enumerate(np.diff(first))]
+            kept = _cut(data, offsets, starts, first, removed) if spacing else _joined(data, starts, ends, first, ~removed)
+            out += zip(ids, np.diff(first), gone, kept, strict=True)
         columns = zip(*out, strict=True) if out else [[]] * 4
         kinds = (pa.string(), pa.int64(), pa.int64(), pa.binary())
         table = pa.Table.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], ["id", "n_words", "n_removed", "kept"])

@@ -12,6 +12,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def without(documents: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The documents whose id is not among ``ids`` (one column), with all their columns.
+
+    The ids are written first, so that Spark knows how many there are and moves the
+    documents only if the ids are too many to send to every task.
+    """
+    dropped = stored(ids.toDF("_dropped_id").distinct(), "dropped-ids")
+    return documents.join(dropped, documents[id_col].eqNullSafe(dropped["_dropped_id"]), "left_anti")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table once into the shared folder and read it back, so that later steps do not repeat its work."""
     path = run_dir(df.sparkSession, name)
