@@ -22,8 +22,8 @@ SENT_VALUES = 2_000_000
 
 
 def parts_of(df: DataFrame) -> int:
-    """Into how many parts to deal values: a few for each shuffle partition, which evens them out."""
-    return 3 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many parts to deal values: one for each shuffle partition, as every sender makes a row for each."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def packed_schema(*columns: str) -> str:
@@ -36,7 +36,7 @@ def packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
     order = np.argsort(part, kind="stable")
     sorted_part = part[order]
     first = np.flatnonzero(np.concatenate([[True], np.diff(sorted_part) != 0])) if len(part) else np.zeros(0, np.int64)
-    last = np.append(first[1:], len(part))
+    last = np.append(first[1:], len(part))[: len(first)]
     arrays = [pa.array(sorted_part[first].astype(np.int32))]
     for values in columns.values():
         values = values[order]

@@ -27,7 +27,7 @@ from reelframe.llm.tables import stored, table, without
 SHINGLE = 5
 PERCENT = 75
 BLOCK = 1000
-PACKED_SHINGLES = 1_500_000
+PACKED_SHINGLES = 1_000_000
 MOST_EXTRA = 16
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -92,7 +92,7 @@ def _dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[dict]:
     order = np.argsort(part, kind="stable")
     part = part[order]
     first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else []
-    for a, b in zip(first, np.append(first[1:], len(part)), strict=True):
+    for a, b in zip(first, np.append(first[1:], len(part))[: len(first)], strict=True):
         yield _packed(int(part[a]), *(c[order[a:b]] for c in columns))
 
 
@@ -249,7 +249,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     duplicates of each other; a null id never names a component that has other ids.
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     described = stored(_describe(docs, shingle), "shingle-sets")
     roots = connected_components(_links(_shared_shingles(docs, shingle, percent, parts), percent))
     described = described.join(roots, F.col("set_key") == F.col("node"), "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_key")).alias("root"))
