@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelframe.llm.spans import ragged, text_slices
 
 TEXT_ROWS = "part int, ids array<string>, keys binary, sizes binary, texts binary"
-SENT_BYTES = 16 << 20
+SENT_BYTES = 8 << 20
 SENT_VALUES = 2_000_000
 
 
@@ -67,7 +67,7 @@ def send_texts(docs: DataFrame, parts: int) -> DataFrame:
                 order = np.argsort(part, kind="stable")
                 out = []
                 for chosen in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-                    text = data[ragged(offsets[chosen], sizes[chosen])].tobytes()
+                    text = b"".join(data[offsets[i] : offsets[i + 1]].tobytes() for i in chosen)
                     out.append({"part": int(part[chosen[0]]), "ids": [ids[rows[i]] for i in chosen], "keys": keys[chosen].tobytes(), "sizes": sizes[chosen].tobytes(), "texts": pa.compress(text, "zstd", asbytes=True)})
                 yield pa.RecordBatch.from_pylist(out, schema)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from reelframe.llm.spans import BYTE_VALUE, ragged, span_hashes
 
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 500_000
 PIECES_PER_STRING = 200
 
 
