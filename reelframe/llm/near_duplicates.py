@@ -27,7 +27,7 @@ from reelframe.llm.tables import stored, table, without
 SHINGLE = 5
 PERCENT = 75
 BLOCK = 1000
-PACKED_SHINGLES = 1_000_000
+PACKED_SHINGLES = 500_000
 MOST_EXTRA = 16
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -97,7 +97,10 @@ def _dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[dict]:
 
 
 def _shared_shingles(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
-    """Sets of which at least ``percent`` of the shingles are in other sets too: set_key, n, and those shingles, rare ones first."""
+    """Sets of which at least ``percent`` of the shingles are in other sets too.
+
+    Columns: set_key, n, those shingles, rare ones first, and the ``prefix`` to look the set up by.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -140,15 +143,17 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int, parts: int) -> Da
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         counts = np.diff(np.append(first, len(keys)))
         able = 100 * counts >= percent * sizes[first]
-        take = ragged(first[able], counts[able])
-        bounds = pa.array(np.concatenate([[0], np.cumsum(counts[able])]).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(bounds, pa.array(c[take])) for c in (shingles, shared_by[order].astype(np.int64))]
-        return pa.Table.from_arrays([pa.array(keys[first[able]]), pa.array(sizes[first[able]]), *lists], ["set_key", "n", "shingles", "shared_by"])
+        first, counts, shared_by = first[able], counts[able], shared_by[order].astype(np.int64)
+        chosen = [prefix(int(sizes[a]), shared_by[a : a + count], percent) for a, count in zip(first, counts, strict=True)]
+        bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+        lists = pa.ListArray.from_arrays(bounds, pa.array(shingles[ragged(first, counts)]))
+        lengths, needs = (pa.array([c[i] for c in chosen], pa.int64()) for i in (0, 1))
+        return pa.Table.from_arrays([pa.array(keys[first]), pa.array(sizes[first]), lists, lengths, needs], ["set_key", "n", "shingles", "length", "need"])
 
     schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "sizes", "counts", "shingles", "shared_by"))])
     dealt = docs.select("text").mapInArrow(deal, PACKED)
     shared = dealt.groupBy("part").applyInArrow(share, PACKED)
-    return shared.groupBy("part").applyInArrow(gather, "set_key long, n long, shingles array<long>, shared_by array<long>")
+    return shared.groupBy("part").applyInArrow(gather, "set_key long, n long, shingles array<long>, length long, need long")
 
 
 def prefix(n: int, shared_by: np.ndarray, percent: int) -> tuple[int, int]:
@@ -205,15 +210,7 @@ def linked_sets(n: np.ndarray, shingles: list[np.ndarray], lengths: np.ndarray,
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between similar sets, enough of them to connect every component."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pandas()
-            chosen = [prefix(n, s, percent) for n, s in zip(rows["n"], rows["shared_by"], strict=True)]
-            rows["length"], rows["need"] = [c[0] for c in chosen], [c[1] for c in chosen]
-            yield pa.RecordBatch.from_pandas(rows[["set_key", "n", "shingles", "length", "need"]], preserve_index=False)
-
-    sets = stored(sets.mapInArrow(choose, "set_key long, n long, shingles array<long>, length long, need long"), "similar-sets")
+    sets = stored(sets, "similar-sets")
     # Sets that share a prefix shingle, directly or through others, are compared together.
     looked_up = sets.select("set_key", F.explode(F.slice("shingles", F.lit(1), F.col("length").cast("int"))).alias("shingle"))
     least = stored(looked_up.groupBy("shingle").agg(F.min("set_key").alias("least"), F.count("*").alias("sets")).where("sets > 1").drop("sets"), "prefix-shingles")
