@@ -103,9 +103,9 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], id_col:
                 starts, ends, first = word_bounds(LETTER[data], offsets)
                 has = np.flatnonzero(np.diff(first))
                 if names and len(has):
-                    scores = table_of[_trigrams(data)]
+                    scores = table_of[np.append(_trigrams(data), 0)]  # one more, for a word that ends with the data
                     edges = np.stack([starts, ends], axis=1).ravel()
-                    words = np.add.reduceat(np.concatenate([scores, scores[:1]]), edges, axis=0)[::2]
+                    words = np.add.reduceat(scores, edges, axis=0)[::2]
                     share, _ = mixture(words, np.append(first[has], first[-1]))
                     for i, s in zip(has, share, strict=True):
                         found[i] = (names[int(s.argmax())], min(1.0, float(s.max())), [(names[j], float(s[j])) for j in np.flatnonzero(s)])
