@@ -378,14 +378,15 @@ def linkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- credit batches ----------------------------------------------------------
 
 
-def append_credit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_credit_batches(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Decide the batches of a folder; give the same ``table_dir`` again to add later deliveries to one table."""
     raw = read_dumps(spark, data_dir)
     return credits.append_credit_batches(
         raw["title_principals"],
         read_credit_batches(spark, data_dir),
         raw["title_basics"],
         raw["name_basics"],
-        run_dir(spark, "credits"),
+        table_dir or run_dir(spark, "credits"),
     )
 
 

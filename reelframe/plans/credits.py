@@ -8,23 +8,28 @@ in ascending ``batch_no``.
 Every check that does not depend on earlier decisions runs for all batches at
 once as distributed aggregates and anti-joins.  What remains sequential is
 the rare key shared by two batches; those are settled in distributed rounds
-that each decide at least the earliest undecided batch.  The decisions are
-stored first, then the accepted rows in one job (one folder per batch under
-``appended/``), then a commit marker; the base table is referenced, never
-copied.  A rerun that finds the marker applies nothing again; a run stopped
-before it rewrites the same folders.
+that each decide at least the earliest undecided batch.
+
+Batches can arrive in any number of deliveries.  A delivery first stores the
+rows that it accepts in a folder of its own, then adds its decisions to the log
+as one file.  Rows count as part of the table only through the log, so a
+delivery that stops midway changes nothing, and a rerun decides its batches
+again.  The base table is referenced, never copied.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from reelframe.sources.schemas import CREDIT_BATCHES, TITLE_PRINCIPALS
 
 KEY = ["tconst", "ordering"]
-DECISIONS = "batch_no bigint, rows bigint, accepted boolean"
+LOG = "batch_no bigint, rows bigint, accepted boolean, delivery string"
 CREDIT_COLUMNS = [f.name for f in TITLE_PRINCIPALS.fields]
 
 
@@ -88,42 +93,43 @@ def decide(target: DataFrame, batches: DataFrame, basics: DataFrame, names: Data
     return out.select("batch_no", "rows", (F.col("clean") & F.col("_late").isNull()).alias("accepted"))
 
 
+def _decision_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The decisions of all deliveries so far."""
+    try:
+        return spark.read.schema(LOG).parquet(f"{out_dir}/decisions")
+    except AnalysisException:  # nothing was delivered yet
+        return spark.createDataFrame([], LOG)
+
+
 def append_credit_batches(
     base: DataFrame, batches: DataFrame, basics: DataFrame, names: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Apply the batches to the table ``base`` + ``out_dir/appended``; return the decision log.
+    """Apply a delivery of batches to the credit table kept as ``base`` and ``out_dir``.
 
-    Order of writes: decisions, then accepted rows (one folder per batch,
-    dynamic overwrite so a rerun replaces rather than duplicates), then the
-    commit marker.  With the marker present nothing is applied again.
+    Batches whose number was decided before are skipped; the others are checked
+    against the table with all rows appended so far.  Returns ``batch_no, rows,
+    accepted`` of every batch decided in this folder.
     """
     spark = batches.sparkSession
-    decisions_path, marker = f"{out_dir}/decisions", f"{out_dir}/_committed"
-    try:
-        spark.read.json(marker).first()
-        return spark.read.schema(DECISIONS).parquet(decisions_path)
-    except AnalysisException:
-        pass
-    decide(base, batches, basics, names).write.mode("overwrite").parquet(decisions_path)
-    decided = spark.read.schema(DECISIONS).parquet(decisions_path)
-    accepted = batches.join(decided.where("accepted").select("batch_no"), "batch_no", "left_semi")
-    (
-        accepted.select("batch_no", *CREDIT_COLUMNS)
-        .repartition("batch_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_no")
-        .parquet(f"{out_dir}/appended")
-    )
-    spark.createDataFrame([(True,)], "committed boolean").coalesce(1).write.mode("overwrite").json(marker)
-    return decided
+    log = _decision_log(spark, out_dir)
+    new = batches.join(log.select(F.col("batch_no").alias("_known")), F.col("batch_no").eqNullSafe(F.col("_known")), "left_anti")
+    if not new.isEmpty():
+        delivery = uuid.uuid4().hex
+        decided = decide(read_credit_table(base, out_dir), new, basics, names).checkpoint(eager=True)
+        accepted = new.join(decided.where("accepted").select("batch_no"), "batch_no", "left_semi")
+        accepted.select("batch_no", *CREDIT_COLUMNS).write.parquet(f"{out_dir}/appended/delivery={delivery}")
+        # One row per batch in a single file, so that the delivery's decisions appear together or not at all.
+        decided.withColumn("delivery", F.lit(delivery)).coalesce(1).write.mode("append").parquet(f"{out_dir}/decisions")
+    return _decision_log(spark, out_dir).drop("delivery")
 
 
 def read_credit_table(base: DataFrame, out_dir: str) -> DataFrame:
     """The credit table after the appends: base rows plus every accepted batch."""
     spark = base.sparkSession
+    schema = StructType([*CREDIT_BATCHES.fields]).add("delivery", StringType())
     try:
-        appended = spark.read.schema(CREDIT_BATCHES).parquet(f"{out_dir}/appended").select(*CREDIT_COLUMNS)
-    except AnalysisException:
+        appended = spark.read.schema(schema).parquet(f"{out_dir}/appended")
+    except AnalysisException:  # nothing was delivered yet
         return base.select(*CREDIT_COLUMNS)
-    return base.select(*CREDIT_COLUMNS).unionByName(appended)
+    accepted = _decision_log(spark, out_dir).where("accepted").select("delivery", "batch_no")
+    return base.select(*CREDIT_COLUMNS).unionByName(appended.join(accepted, ["delivery", "batch_no"], "left_semi").select(*CREDIT_COLUMNS))

@@ -108,6 +108,39 @@ def test_append_batches_all_or_nothing_and_no_reapply(spark, scratch):
     assert table.groupBy("tconst", "ordering").count().where("count > 1").count() == 0
 
 
+def test_later_deliveries_of_credit_batches_join_the_table(spark, scratch, monkeypatch):
+    import pytest
+
+    def deliver(name, batches):
+        folder = write_inputs(spark, f"{scratch}/{name}", basics=[title(1), title(2)], names=[person(1, "Ann")], principals=[credit(1, 1, 1)], batches=batches)
+        log = jobs.append_credit_batches(spark, folder, f"{scratch}/table").collect()
+        assert len(log) == len({r["batch_no"] for r in log})
+        return {r["batch_no"]: r["accepted"] for r in log}
+
+    def keys():
+        table = credits.read_credit_table(read_dumps(spark, f"{scratch}/first")["title_principals"], f"{scratch}/table")
+        return sorted((r["tconst"][-1], r["ordering"]) for r in table.collect())
+
+    assert deliver("first", [(1, *credit(2, 11, 1))]) == {1: True}
+    second = [(1, *credit(2, 11, 1)), (2, *credit(2, 11, 1)), (3, *credit(2, 12, 1))]  # batch 1 comes again, 2 takes its key
+    real = credits.decide
+
+    def decide_then_stop(*args):
+        decided = real(*args)
+        accepted = args[1].join(decided.where("accepted").select("batch_no"), "batch_no", "left_semi")
+        accepted.write.parquet(f"{scratch}/table/appended/delivery=stopped")  # rows stored, decisions not yet
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(credits, "decide", decide_then_stop)
+        deliver("second", second)
+    assert keys() == [("1", 1), ("2", 11)]
+    assert deliver("again", second) == {1: True, 2: False, 3: True}
+    assert keys() == [("1", 1), ("2", 11), ("2", 12)]
+    assert deliver("repeated", second) == {1: True, 2: False, 3: True}
+    assert keys() == [("1", 1), ("2", 11), ("2", 12)]
+
+
 def test_stream_ingest_equals_batch_cleaning_across_restarts(spark, scratch):
     # Made-up feed lines; ids repeat across files so the first-line rule spans batches.
     feed = [
