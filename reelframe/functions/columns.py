@@ -10,7 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with an optional exponent, e.g. 12, -3.5, .5, 1.23E6.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A JSON array that holds only strings, from the first to the last character of the text.
+_GAP, _STRING = r"[ \t\r\n]*", r'"(?:[^"\\]++|\\.)*+"'
+STRING_ARRAY_PATTERN = rf"(?s)^{_GAP}\[{_GAP}({_STRING}({_GAP},{_GAP}{_STRING})*+{_GAP})?\]{_GAP}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -54,9 +57,10 @@ def split_list(col: Column | str, sep: str = ",") -> Column:
 def parse_string_array(col: Column | str) -> Column:
     """JSON array text such as ``["A","B, C"]`` to ``array<string>``.
 
-    JSON escapes are decoded; text that is not a valid JSON array gives NULL.
+    JSON escapes are decoded; text that is not a valid JSON array of strings gives NULL.
     """
-    return F.from_json(_c(col), "array<string>", {"mode": "PERMISSIVE"})
+    c = _c(col)
+    return F.when(c.rlike(STRING_ARRAY_PATTERN), F.from_json(c, "array<string>", {"mode": "PERMISSIVE"}))
 
 
 def replace_quotes(col: Column | str) -> Column:

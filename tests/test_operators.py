@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from reelframe.functions.columns import parse_number, parse_prefixed_id, row_to_json, split_list
+from reelframe.functions.columns import parse_number, parse_prefixed_id, parse_string_array, row_to_json, split_list
 from reelframe.operators.grouping import first_per_key, keep_singleton_groups, sample_k, top_k
 from reelframe.operators.relational import (
     any_element,
@@ -31,8 +31,16 @@ def test_id_and_number_parsing(spark):
     df = spark.createDataFrame([("tt0000012",), ("tt",), ("tt00a7",), (None,), ("nm5",), ("tt99999999999",)], "t string")
     got = [r[0] for r in df.select(parse_prefixed_id("t", "tt")).collect()]
     assert got == [12, None, None, None, None, 99999999999]
-    nums = spark.createDataFrame([("1.23E6",), ("n/a",), ("",), ("-",), ("-2.5",), (".5",), ("7.",)], "x string")
-    assert [r[0] for r in nums.select(parse_number("x")).collect()] == [1230000.0, None, None, None, -2.5, 0.5, 7.0]
+    nums = spark.createDataFrame([("1.23E6",), ("n/a",), ("",), ("-",), ("-2.5",), (".5",), ("7.",), ("12\n",)], "x string")
+    assert [r[0] for r in nums.select(parse_number("x")).collect()] == [1230000.0, None, None, None, -2.5, 0.5, 7.0, None]
+
+
+def test_only_json_arrays_of_strings_give_names(spark):
+    good = {'["A","B, C"]': ["A", "B, C"], ' [ "A" , "say \\"hi\\"" ]\n': ["A", 'say "hi"'], "[]": [], '["]"]': ["]"]}
+    # Made-up malformed texts.
+    bad = ["['Self']", '[1,"A"]', '[{"a":1}]', "[true]", '["A"] junk', '["A"', '["A",]', '"A"', "", None]
+    df = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string")
+    assert [r[0] for r in df.select(parse_string_array("t")).collect()] == [*good.values(), *[None] * len(bad)]
 
 
 def test_split_list_keeps_null_and_order(spark):
