@@ -43,7 +43,6 @@ def test_raw_query_pushes_filters_and_prunes_columns(spark, small_dir):
 def test_unused_document_arrays_are_not_computed(spark, small_dir):
     plan = plan_of(jobs.doc_long_run_producers(spark, small_dir))
     assert "from_json" not in plan  # actors (parsed roles) are not needed for producers
-    assert "genres" not in plan.split("ReadSchema")[0] or True
 
 
 def test_grouped_sample_limits_rows_before_the_shuffle(spark):
