@@ -68,9 +68,14 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
         part, stride = _part(size)
         parts = F.transform(F.sequence(F.lit(0), F.lit(stride - 1)), lambda i: F.struct(i.alias("skip"), F.xxhash64(F.slice("gram", i + 1, part)).alias("key")))
         known = windows.where(F.col("size") == size).select("gram", "items", F.inline(parts))
-        at = docs.select("id", "w", F.inline(_probes(size)))
+        at = docs.select("id", "w", F.inline(_probes(size))).withColumn("from", F.lit(0))
+        if not few:
+            # A shuffled probe takes only the words along that its windows can cover, not the whole text.
+            first = F.greatest(F.col("at") - (stride - 1), F.lit(0))
+            at = at.select("id", "at", "key", first.alias("from"), F.slice("w", first + 1, F.lit(size + stride - 1)).alias("w"))
         start = F.col("at") - F.col("skip")
-        hits = at.join(F.broadcast(known) if few else known, "key").where((start >= 0) & (F.slice("w", F.greatest(start, F.lit(0)) + 1, F.lit(size)) == F.col("gram")))
+        same = F.slice("w", F.greatest(start - F.col("from"), F.lit(0)) + 1, F.lit(size)) == F.col("gram")
+        hits = at.join(F.broadcast(known) if few else known, "key").where((start >= 0) & same)
         hits = hits.select("id", F.struct(start.cast("long").alias("start"), (start + size).cast("long").alias("end")).alias("span"), "items")
         found = hits if found is None else found.unionAll(hits)
     counted = documents.select(F.col(id_col).alias("doc"), F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))

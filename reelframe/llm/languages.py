@@ -21,6 +21,7 @@ from reelframe.llm.tables import stored, table
 UNKNOWN = "und"
 BINS = 1 << 16
 SAMPLE_PER_LANGUAGE = 4000
+SHARES = 256
 ROUNDS = 6
 MOST_LANGUAGES = 3
 LETTER = np.array([chr(b).isalpha() or b >= 0x80 for b in range(256)])
@@ -40,8 +41,12 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     smallest fingerprints.  Rows without a text, id or language are left out.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    ranked = rows.select("id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")).alias("rank"))
-    chosen = stored(ranked.where(F.col("rank") <= sample).select("id", "lang").distinct(), "language-sample")
+    # Ranked in shares of a language first, so that no task sorts all the ids of a frequent one.
+    share = F.pmod(F.xxhash64("id", F.lit("share")), F.lit(SHARES))
+    ranked = rows.select("id", "lang")
+    for keys in (["lang", share], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("id"), "id"))).where(F.col("rank") <= sample)
+    chosen = stored(ranked.select("id", "lang").distinct(), "language-sample")
 
     def count(group: pa.Table) -> pa.Table:
         counts = np.zeros(BINS, np.int64)

@@ -31,6 +31,7 @@ VOID = {"br", "img", "input", "meta", "link", "source", "wbr", "hr", "col", "are
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
 MARKED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|sidebar|menu|nav\w*|breadcrumbs?|comments?|share|social|related|newsletter|subscribe|popup|modal|footer|complementary|contentinfo)(?![a-z])", re.I)
 ARTICLE = {"article", "main"}
+WHOLE = {"html", "body", "main"}  # their classes tell what else the page has, as in "has-sidebar"
 
 
 def blocks(page: str) -> Iterator[tuple[str, bool, bool]]:
@@ -57,7 +58,7 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool]]:
             continue
         if name == "br":
             parts.append(" ")
-        marked = name in ASIDE or name == "header" and not state[0] or bool(found[3] and MARKED.search(found[3]))
+        marked = name in ASIDE or name == "header" and not state[0] or bool(found[3] and name not in WHOLE and MARKED.search(found[3]))
         if name in INLINE and not marked and not (found[1] and any(t[0] == name for t in open_tags)):
             continue
         yield from block()

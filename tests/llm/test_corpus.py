@@ -91,7 +91,9 @@ def test_repeated_strings_match_counted_windows(docs, rows):
         assert found[i] == (sum(gone), spans, bytes(x for x, g in zip(t, gone, strict=True) if not g))
 
 
-def test_contamination(spark):
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_contamination(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast)
     long = [f"w{i}" for i in range(20)]
     items = spark.createDataFrame([(1, " ".join(long)), (2, "Short, item"), (2, None), (3, "!!"), (None, "nameless")], "item_id long, text string")
     texts = [(1, "x " + "-".join(long[3:17]).upper() + " y"), (2, " ".join(long[:12])), (3, "a short item here"), (4, None), (5, ""), (6, "nameless")]
@@ -165,7 +167,7 @@ def test_archives_reject_records_inside_pages(spark):
 
 def test_main_text_of_pages(spark):
     shared = "<div>Welcome to the common heading of every page on this small host</div>"
-    html = ["<nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<br>three<p>four<div class='ad'>buy</div></article><footer>f</footer>", f"{shared}<div>Only here stands this text</div>", f"{shared}<p>Another one</p>", None]
+    html = ["<body class='has-sidebar'><nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<br>three<p>four<div class='ad'>buy</div></article><footer>f</footer>", f"{shared}<div>Only here stands this text</div>", f"{shared}<p>Another one</p>", None]
     found = {r["page_id"]: r["text"] for r in pages.main_text(spark.createDataFrame([(i, "http://h/x", h) for i, h in enumerate(html)], "page_id long, url string, html string")).collect()}
     assert found == {0: "A & B\n\none two three\n\nfour", 1: "Only here stands this text", 2: "Another one", 3: ""}
 
