@@ -13,16 +13,25 @@ Run one from the command line with ``python -m reelframe JOB DATA_DIR``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.operators import dependencies as fd
+from reelframe.operators import distances
 from reelframe.operators import itemsets as fi
 from reelframe.operators import kmeans as km
-from reelframe.plans import analytics, catalogue, credits, documents, linkage, mining, views
+from reelframe.plans import analytics, catalogue, credits, documents, linkage, mining, refresh, views
 from reelframe.plans.catalogue import Catalogue, row_counts
-from reelframe.session import concurrently, run_dir
-from reelframe.sources.readers import read_credit_batches, read_dumps, read_feed, read_json_arrays
+from reelframe.session import concurrently, run_dir, shared_dir
+from reelframe.sources.readers import (
+    read_credit_batches,
+    read_dump_texts,
+    read_dumps,
+    read_feed,
+    read_feed_lines,
+    read_json_arrays,
+    read_updates,
+)
 from reelframe.sources.sinks import save_table, write_json_arrays, write_json_lines
 
 SEED = 20240101
@@ -33,8 +42,20 @@ def _cat(spark: SparkSession, data_dir: str) -> Catalogue:
     return Catalogue.from_folder(spark, data_dir)
 
 
-def _docs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    cat = _cat(spark, data_dir)
+def _named(spark: SparkSession, data_dir: str, condition: Column) -> Catalogue:
+    """The catalogue with only the people for whom ``condition`` holds, and their credits.
+
+    A question about a few names reads their credits only, before roles are
+    parsed, made distinct or grouped.
+    """
+    raw = read_dumps(spark, data_dir)
+    people = raw["name_basics"].where(condition)
+    credits_of = raw["title_principals"].join(people.select("nconst"), "nconst", "left_semi")
+    return Catalogue({**raw, "name_basics": people, "title_principals": credits_of})
+
+
+def _docs(spark: SparkSession, data_dir: str, people: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    cat = _cat(spark, data_dir) if people is None else _named(spark, data_dir, people)
     return documents.title_documents(cat), documents.member_documents(cat.members)
 
 
@@ -96,6 +117,28 @@ def build_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(stored)
 
 
+def refresh_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the catalogue with later deliveries applied; give the same ``out_dir`` again to add further ones."""
+    dumps, updates = read_dumps(spark, data_dir), read_updates(spark, data_dir)
+    return row_counts(refresh.refresh_catalogue(spark, dumps, updates, out_dir or run_dir(spark, "catalogue")))
+
+
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the later deliveries add to, remove from and change in each catalogue table."""
+    out, dumps = run_dir(spark, "changes"), read_dumps(spark, data_dir)
+    earlier = Catalogue(dumps).materialize(f"{out}/earlier")
+    later = Catalogue(refresh.updated_dumps(dumps, read_updates(spark, data_dir))).materialize(f"{out}/later")
+    return refresh.catalogue_changes(earlier, later)
+
+
+def title_type_counts_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.title_type_counts_by_decade(_cat(spark, data_dir).titles)
+
+
+def profile_raw_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.profile_texts(read_dump_texts(spark, data_dir))
+
+
 def catalogue_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cat(spark, data_dir).titles
 
@@ -157,7 +200,7 @@ def write_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_actors_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.doc_actors_by_prefix(*_docs(spark, data_dir))
+    return documents.doc_actors_by_prefix(*_docs(spark, data_dir, F.col("primaryName").rlike("^Phi*")), pattern="^Phi*")
 
 
 def doc_genre_producers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +216,9 @@ def doc_long_run_producers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_director_actor_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.doc_director_actor_titles(*_docs(spark, data_dir))
+    director, actor = "Orla Venn", "Bram Kessick"
+    docs, members = _docs(spark, data_dir, F.col("primaryName").isin(director, actor))
+    return documents.doc_director_actor_titles(docs, members, director=director, actor=actor)
 
 
 def rating_distribution_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,11 +245,11 @@ def rel_credits_without_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rel_actors_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rel_actors_by_prefix(_cat(spark, data_dir))
+    return analytics.rel_actors_by_prefix(_named(spark, data_dir, F.col("primaryName").startswith("Phi")), prefix="Phi")
 
 
 def actors_by_prefix_without_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.actors_by_prefix_without_year(_cat(spark, data_dir))
+    return analytics.actors_by_prefix_without_year(_named(spark, data_dir, F.col("primaryName").startswith("Phi")), prefix="Phi")
 
 
 def rel_genre_producers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,6 +349,11 @@ def global_actors_never_in_genre(spark: SparkSession, data_dir: str) -> DataFram
     return views.global_actors_never_in_genre(_live_views(spark, data_dir))
 
 
+def answer_from_stored_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both global questions, answered from snapshots that are kept until a dump changes."""
+    return views.answer_global_questions(views.stored_views(read_dumps(spark, data_dir), out_dir or f"{shared_dir(spark)}/stored_views"))
+
+
 # --- feed cleaning and linkage -----------------------------------------------
 
 
@@ -328,6 +378,21 @@ def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_cleaned(spark, _cleaned_feed_path(spark, data_dir))
 
 
+def import_feed_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Clean a feed given as JSON lines at ``path``, store it, and return the stored rows."""
+    out = f"{run_dir(spark, 'feed')}/clean_feed"
+    write_json_arrays(linkage.clean_feed(read_feed_lines(spark, path)), out)
+    return _read_cleaned(spark, out)
+
+
+def box_office_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linkage.box_office_by_genre(_docs(spark, data_dir)[0], linkage.clean_feed(read_feed(spark, data_dir)))
+
+
+def linkage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linkage.linkage_quality(_docs(spark, data_dir)[0], linkage.clean_feed(read_feed(spark, data_dir)))
+
+
 def enrich_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich every title document by feed id and store the enriched collection."""
     docs, _ = _docs(spark, data_dir)
@@ -414,6 +479,14 @@ def fd_discover_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.fd_discover_all(_wide(spark, data_dir), mining.WIDE_COLUMNS, nulls="ignore")
 
 
+def fd_discover_all_value_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fd.fd_discover_all(_wide(spark, data_dir), mining.WIDE_COLUMNS, nulls="value")
+
+
+def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fd.candidate_keys(_wide(spark, data_dir), mining.WIDE_COLUMNS)
+
+
 def fd_discover_minimal(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.fd_discover_minimal(_wide(spark, data_dir), mining.WIDE_COLUMNS, max_lhs=2, nulls="value")
 
@@ -430,6 +503,19 @@ def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(mining.build_baskets(_cat(spark, data_dir)), f"{run_dir(spark, 'baskets')}/baskets")
 
 
+def costar_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules between the actors of frequent co-star sets."""
+    baskets = build_baskets(spark, data_dir)
+    itemsets = fi.frequent_itemsets(baskets, "movie", "actor", MIN_SUPPORT, f"{run_dir(spark, 'itemsets')}/lattice")
+    return fi.association_rules(itemsets, baskets.select("movie").distinct().count())
+
+
+def costar_distance(spark: SparkSession, data_dir: str, start: int = 3) -> DataFrame:
+    """Fewest co-star steps from the actor ``start`` to every actor."""
+    pairs = _cat(spark, data_dir).role("actor").withColumnRenamed("person_id", "actor_id")
+    return distances.group_distance(pairs, "actor_id", "title_id", start, run_dir(spark, "distances"))
+
+
 def _itemsets(spark: SparkSession, data_dir: str, max_level: int | None) -> DataFrame:
     out = run_dir(spark, "itemsets")
     baskets = save_table(mining.build_baskets(_cat(spark, data_dir)), f"{out}/baskets")
@@ -547,6 +633,27 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sse.join(its, ["genre", "k"], "right").select("genre", "k", F.coalesce("sse", F.lit(0.0)).alias("sse"), "iterations")
 
 
+def kmeans_sweep_fixed_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sweep from each genre's first points by title id, so that its figures can be compared between engines.
+
+    Centroids whose squared distances differ by at most 1e-9 tie.
+    """
+    tie = 1e-9
+    scaled, population = _scaled(spark, data_dir)
+    points = mining.genre_points(scaled, population, mining.SWEEP_GENRES).cache()
+    rank = F.row_number().over(Window.partitionBy("genre").orderBy("title_id"))
+    first: dict[str, list] = {g: [] for g in mining.SWEEP_GENRES}
+    for r in points.withColumn("_rank", rank).where(F.col("_rank") <= max(mining.SWEEP_KS)).orderBy("genre", "_rank").collect():
+        first[r["genre"]].append([float(x) for x in r["kmeansnorm"]])
+    start = {(g, k): dict(enumerate(first[g][:k], 1)) for g in mining.SWEEP_GENRES for k in mining.SWEEP_KS}
+    fits = km.kmeans_fit_many(points, "genre", "kmeansnorm", start, tie=tie)
+    final = km.kmeans_final_assignment(points, "genre", "title_id", "kmeansnorm", fits, tie=tie)
+    sse = final.groupBy(F.col("group").alias("genre"), "k").agg(F.sum("sq").alias("sse"))
+    its = spark.createDataFrame([(g, int(k), max(1, f.iterations)) for (g, k), f in fits.items()], "genre string, k int, iterations int")
+    total = F.when(F.col("sse") >= 1e-12, F.col("sse")).otherwise(0.0)
+    return sse.join(its, ["genre", "k"], "right").select("genre", "k", total.alias("sse"), "iterations")
+
+
 def kmeans_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last assignment of every sweep run, one folder per (genre, k)."""
     final, _ = _sweep(spark, data_dir)

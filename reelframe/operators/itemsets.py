@@ -3,8 +3,8 @@
 Support is an absolute, inclusive count of baskets.  Items of a set are kept
 in descending order.  Level k is found from occurrence rows ``(basket,
 items)`` of the frequent (k-1)-sets: each is extended, inside its basket, by
-a frequent item smaller than its smallest item, and the extensions are counted
-with a partial aggregate.  From level three on, a set grows only by a
+a frequent item smaller than its smallest item; the extensions are stored once
+and counted with a partial aggregate.  From level three on, a set grows only by a
 frequent pair that starts at its smallest item, joined on (basket, item).
 Every frequent k-set is its frequent (k-1)-prefix plus the second item of a
 frequent pair, so the search is complete, and only sets that are frequent at
@@ -66,9 +66,12 @@ def frequent_itemsets(
             extended = tails.join(pair_steps, ["basket", "_last"]).select(
                 "basket", F.concat("items", F.array("_next")).alias("items")
             )
+        extended = save_table(extended, f"{out_dir}/extended/{level}")
         counted = extended.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
         kept = counted.where(F.col("support") >= min_support).withColumn("level", F.lit(level))
         level_sets = save_table(kept, f"{out_dir}/levels/{level}")
+        if level == max_level:
+            break
         occurrences = save_table(
             extended.join(level_sets.select("items"), "items", "left_semi"), f"{out_dir}/occurrences/{level}"
         )
@@ -89,6 +92,23 @@ def level_columns(itemsets: DataFrame, level: int, prefix: str = "actor") -> Dat
     return picked.select(*cols, "support")
 
 
+def association_rules(itemsets: DataFrame, baskets: int) -> DataFrame:
+    """One rule per frequent set and item of it: given the other items, how likely that one is.
+
+    ``baskets`` is the number of baskets.  Every part of a frequent set is frequent
+    itself, so all supports are found among the itemsets.
+    """
+    known = itemsets.select("items", "support")
+    rules = known.where(F.size("items") > 1).select("items", "support", F.explode("items").alias("consequent"))
+    rules = rules.select(F.array_except("items", F.array("consequent")).alias("antecedent"), "consequent", "support")
+    given = known.select(F.col("items").alias("antecedent"), F.col("support").alias("_given"))
+    single = known.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("support").alias("_alone"))
+    confidence = F.col("support") / F.col("_given")
+    return rules.join(given, "antecedent").join(single, "consequent").select(
+        "antecedent", "consequent", "support", confidence.alias("confidence"), (confidence / (F.col("_alone") / F.lit(baskets))).alias("lift")
+    )
+
+
 def lattice_summary(itemsets: DataFrame) -> DataFrame:
     """Itemsets per non-empty level, with the last non-empty level on every row."""
     per_level = itemsets.groupBy("level").agg(F.count(F.lit(1)).cast("bigint").alias("itemsets"))

@@ -54,10 +54,12 @@ def centroid_literal(centroids: Centroids) -> Column:
     )
 
 
-def nearest(point: Column, centroids: Column) -> Column:
-    """Id of the nearest centroid; ``array_min`` over (distance, id) breaks ties by lowest id."""
+def nearest(point: Column, centroids: Column, tie: float = 0.0) -> Column:
+    """Id of the nearest centroid; of those at most ``tie`` further (in squared distance) the lowest id."""
     scored = F.transform(centroids, lambda c: F.struct(squared_distance(point, c["v"]).alias("d"), c["id"].alias("id")))
-    return F.array_min(scored)["id"]
+    if not tie:
+        return F.array_min(scored)["id"]
+    return F.array_min(F.transform(F.filter(scored, lambda s: s["d"] <= F.array_min(scored)["d"] + tie), lambda s: s["id"]))
 
 
 def kmeans_init(points: DataFrame, key: str, vec: str, k: int, seed: int) -> Centroids:
@@ -70,9 +72,10 @@ def kmeans_assign(points: DataFrame, vec: str, centroids: Centroids, out: str =
     return points.withColumn(out, nearest(F.col(vec), centroid_literal(centroids)))
 
 
-def _cluster_means(assigned: DataFrame, vec: str, dims: int, keys: list[str]) -> DataFrame:
+def _cluster_means(assigned: DataFrame, vec: str, dims: int, keys: list[str], weight: Column | None = None) -> DataFrame:
+    weight = F.lit(1) if weight is None else weight
     return assigned.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("points"), *[F.avg(F.col(vec)[i]).alias(f"m{i}") for i in range(dims)]
+        F.sum(weight).alias("points"), *[(F.sum(F.col(vec)[i] * weight) / F.sum(weight)).alias(f"m{i}") for i in range(dims)]
     )
 
 
@@ -189,13 +192,17 @@ def kmeans_fit_many(
     start: dict[tuple[str, int], Centroids],
     max_iter: int = 100,
     tol: float = 1e-9,
+    tie: float = 0.0,
 ) -> dict[tuple[str, int], Fit]:
     """Advance every run in each pass over the points; converged runs drop out.
 
+    Equal points count as one with a weight, so a pass reads distinct points only.
+
     The run table (run key and centroid array) is broadcast; its size is the
     number of runs times k vectors, fixed by the parameters, not the data.
     """
     spark = points.sparkSession
+    points = points.groupBy(group, vec).agg(F.count(F.lit(1)).alias("_weight")).cache()
     vectors = [v for cents in start.values() for v in cents.values()]
     dims = len(vectors[0]) if vectors else 0
     active = {run: dict(c) for run, c in start.items() if c}
@@ -205,8 +212,8 @@ def kmeans_fit_many(
             break
         state = _state_frame(spark, active)
         joined = points.join(F.broadcast(state.select("group", "k", "cents")), points[group] == state["group"])
-        assigned = joined.select("group", "k", nearest(F.col(vec), F.col("cents")).alias("cluster"), F.col(vec))
-        rows = _cluster_means(assigned, vec, dims, ["group", "k", "cluster"]).collect()
+        assigned = joined.select("group", "k", nearest(F.col(vec), F.col("cents"), tie).alias("cluster"), F.col(vec), "_weight")
+        rows = _cluster_means(assigned, vec, dims, ["group", "k", "cluster"], F.col("_weight")).collect()
         moved = {run: dict(c) for run, c in active.items()}
         counts = {run: {cid: 0 for cid in c} for run, c in active.items()}
         for r in rows:
@@ -219,14 +226,15 @@ def kmeans_fit_many(
             if _shift(cents, moved[run]) > tol:
                 still[run] = moved[run]
         active = still
+    points.unpersist()
     return fits
 
 
-def kmeans_final_assignment(points: DataFrame, group: str, key: str, vec: str, fits: dict[tuple[str, int], Fit]) -> DataFrame:
+def kmeans_final_assignment(points: DataFrame, group: str, key: str, vec: str, fits: dict[tuple[str, int], Fit], tie: float = 0.0) -> DataFrame:
     """Each point's cluster in its run's last iteration and its squared distance to that final centroid."""
     spark = points.sparkSession
     state = _state_frame(spark, {r: f.assigned_with for r, f in fits.items()}, {r: f.centroids for r, f in fits.items()})
     joined = points.join(F.broadcast(state), points[group] == state["group"])
-    assigned = joined.select("group", "k", key, F.col(vec), "finals", nearest(F.col(vec), F.col("cents")).alias("cluster"))
+    assigned = joined.select("group", "k", key, F.col(vec), "finals", nearest(F.col(vec), F.col("cents"), tie).alias("cluster"))
     own = F.filter(F.col("finals"), lambda c: c["id"] == F.col("cluster"))[0]["v"]
     return assigned.select("group", "k", key, "cluster", squared_distance(F.col(vec), own).alias("sq"))

@@ -91,11 +91,41 @@ def rel_actors_by_role(cat: Catalogue, role: str = "Jesus Christ") -> DataFrame:
     return living.join(players, "member_id", "left_semi")
 
 
+def title_type_counts_by_decade(titles: DataFrame) -> DataFrame:
+    """Titles per type and start decade, with the plain means of rating and votes over the rated ones."""
+    decade = (F.floor(F.col("start_year") / 10) * 10).cast("int")
+    return titles.groupBy("type", decade.alias("decade")).agg(
+        F.count(F.lit(1)).alias("titles"), F.avg("avg_rating").alias("avg_rating"), F.avg("num_votes").alias("avg_votes")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Straight from the raw dumps
 # ---------------------------------------------------------------------------
 
 
+def profile_texts(dumps: dict[str, DataFrame]) -> DataFrame:
+    """Per dump and column read as text: rows, missing values, distinct values and whole numbers.
+
+    Equal values are counted together first, so a column costs one aggregate
+    however many columns are profiled.
+    """
+    out = None
+    value, n = F.col("value"), F.col("_n")
+    for name, df in dumps.items():
+        counted = df.unpivot([], df.columns, "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+        # A row of each column without a value keeps the columns of an empty dump.
+        columns = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, _n bigint")
+        figures = counted.unionByName(columns).groupBy("column_name").agg(
+            F.sum("_n").alias("rows"),
+            F.coalesce(F.sum(F.when(value == "\\N", n)), F.lit(0)).alias("missing"),
+            F.count_if(value != "\\N").alias("distinct_values"),
+            F.coalesce(F.sum(F.when(value.rlike(r"^-?[0-9]+\z"), n)), F.lit(0)).alias("whole_numbers"),
+        ).select(F.lit(name).alias("dump"), "column_name", "rows", "missing", "distinct_values", "whole_numbers")
+        out = figures if out is None else out.unionByName(figures)
+    return out
+
+
 def raw_actors_by_prefix(
     basics: DataFrame, names: DataFrame, principals: DataFrame, prefix: str = "Phi", year: int = 2014
 ) -> DataFrame:

@@ -14,15 +14,17 @@ input is partitioned.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import parse_string_array, person_id, split_list, title_id
 from reelframe.operators.constraints import ForeignKey, NotNull, PrimaryKey, check_constraints
 from reelframe.operators.dictionary import dense_ids
-from reelframe.session import concurrently
+from reelframe.session import concurrently, remove_folder
 from reelframe.sources.readers import read_dumps
 from reelframe.sources.sinks import save_table
 
@@ -229,8 +231,7 @@ class Catalogue:
             characters=tables["character"],
             cast_roles=tables["actor_title_character"],
         )
-        version = spark.read.json(f"{out_dir.rstrip('/')}/_current").first()["version"]
-        cat.__dict__["title_roles"] = read_title_roles(spark, f"{out_dir.rstrip('/')}/v={version}")
+        cat.__dict__["title_roles"] = read_title_roles(spark, last_published(spark, out_dir)["folder"])
         cat.__dict__["genre_pairs"] = tables["title_genre"].join(tables["genre"], "genre_id").select("title_id", "genre")
         cat.__dict__["cast_role_names"] = (
             tables["actor_title_character"].join(tables["character"], "character_id").select("actor_id", "title_id", "character")
@@ -376,22 +377,39 @@ class ConstraintViolation(RuntimeError):
     """Raised when a built catalogue breaks a key; nothing is published."""
 
 
-def publish_catalogue(spark: SparkSession, catalogue: Catalogue, out_dir: str, version: str) -> dict[str, DataFrame]:
-    """Write the ten tables under ``out_dir/v=<version>``, validate, then publish.
+_PUBLISHED = "number bigint, version string, folder string, dumps string"
 
-    The tables are written to a version folder first and checked from the
-    stored files; only a clean version is recorded in ``out_dir/_current``.
-    A failed check raises ``ConstraintViolation`` and leaves the published
-    version as it was.  Ids are value-ordered, so a rerun writes equal tables.
+
+def last_published(spark: SparkSession, out_dir: str) -> Row | None:
+    """The record of the version published last: its number, name, folder and the folder of its dumps, if kept."""
+    try:
+        versions = spark.read.schema(_PUBLISHED).json(f"{out_dir.rstrip('/')}/_published")
+    except AnalysisException:  # nothing was published yet
+        return None
+    return versions.orderBy(F.desc("number")).first()
+
+
+def publish_catalogue(
+    spark: SparkSession, catalogue: Catalogue, out_dir: str, version: str, dumps: str | None = None
+) -> dict[str, DataFrame]:
+    """Write the ten tables to a folder of their own below ``out_dir``, validate, then publish.
+
+    The tables are checked from the stored files; only a clean version is added
+    to the records in ``out_dir/_published``, of which readers follow the last.
+    A failed check raises ``ConstraintViolation``, removes what it wrote and leaves
+    the published version as it was.  A run that is stopped publishes nothing,
+    and a rerun writes equal tables to a new folder (ids are value-ordered).
     """
-    base = f"{out_dir.rstrip('/')}/v={version}"
-    stored = catalogue.materialize(base)
+    out = out_dir.rstrip("/")
+    folder = f"{out}/v={version}/run-{uuid.uuid4().hex[:12]}"
+    stored = catalogue.materialize(folder)
     report = check_catalogue(stored).where(F.col("violations") > 0).collect()
     if report:
+        remove_folder(spark, folder)
         raise ConstraintViolation(", ".join(f"{r['constraint']}={r['violations']}" for r in report))
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
-        f"{out_dir.rstrip('/')}/_current"
-    )
+    last = last_published(spark, out)
+    record = (last["number"] + 1 if last else 1, version, folder, dumps)
+    spark.createDataFrame([record], _PUBLISHED).coalesce(1).write.mode("append").json(f"{out}/_published")
     return stored
 
 
@@ -403,8 +421,7 @@ def read_title_roles(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_published_catalogue(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The ten tables of the currently published version."""
-    version = spark.read.json(f"{out_dir.rstrip('/')}/_current").first()["version"]
-    base = f"{out_dir.rstrip('/')}/v={version}"
+    base = last_published(spark, out_dir)["folder"]
     roles = read_title_roles(spark, base)
     tables = {}
     for name in CATALOGUE_TABLES:

@@ -118,7 +118,7 @@ def write_lookup_layout(members: DataFrame, movies: DataFrame, out_dir: str) ->
     spark = members.sparkSession
     concurrently(
         {
-            "members": lambda: write_for_lookup(members, f"{out_dir}/members", range_by=["name"], sort_by=["name"]),
+            "members": lambda: write_for_lookup(members, f"{out_dir}/members", range_by=["name", "member_id"], sort_by=["name"]),
             "movies": lambda: write_for_lookup(movies, f"{out_dir}/movies", partition_by=["startyear"], sort_by=["_id"]),
         }
     )
@@ -209,7 +209,7 @@ def doc_director_actor_titles(
     director: str = "Orla Venn",
     actor: str = "Bram Kessick",
 ) -> DataFrame:
-    """Titles of ``genre`` with the named director and actor, with the actor's roles."""
+    """Titles of ``genre`` with the named director and actor, with the actor's roles; one row for each pair of namesakes."""
     kept = docs.where(F.array_contains("genres", genre))
     directors = members.where(F.col("name") == director).select(
         F.col("_id").alias("director_id"), F.col("name").alias("director_name")
@@ -221,9 +221,11 @@ def doc_director_actor_titles(
         F.col("_id").alias("title_id"), "originaltitle", "actors", F.explode("directors").alias("director_id")
     ).join(directors, "director_id")
     with_actor = by_director.select(
-        "title_id", "originaltitle", "director_name", F.explode("actors").alias("entry")
-    ).select("title_id", "originaltitle", "director_name", F.col("entry.actor").alias("actor_id"), F.col("entry.roles").alias("roles"))
-    return with_actor.join(actors, "actor_id").select("title_id", "originaltitle", "director_name", "actor_name", "roles")
+        "title_id", "originaltitle", "director_id", "director_name", F.explode("actors").alias("entry")
+    ).select("title_id", "originaltitle", "director_id", "director_name", F.col("entry.actor").alias("actor_id"), F.col("entry.roles").alias("roles"))
+    return with_actor.join(actors, "actor_id").select(
+        "title_id", "originaltitle", "director_id", "director_name", "actor_id", "actor_name", "roles"
+    )
 
 
 def rating_distribution_by_genre(docs: DataFrame, min_votes: int = 10001) -> DataFrame:

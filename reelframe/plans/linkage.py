@@ -158,6 +158,43 @@ def feed_titles_with_several_matches(docs: DataFrame, clean: DataFrame) -> DataF
     return labels.join(per_title.where(F.col("matches") >= 2), "titleLabel")
 
 
+def box_office_by_genre(docs: DataFrame, clean: DataFrame) -> DataFrame:
+    """Titles with an amount in the feed per genre, their revenue and cost, and the profit where both are known."""
+    amounts = clean.where(F.col("_id").isNotNull() & (F.col("box_office").isNotNull() | F.col("cost").isNotNull()))
+    found = docs.select("_id", F.array_distinct("genres").alias("genres")).join(amounts.select("_id", "box_office", "cost"), "_id")
+    profit = F.col("box_office") - F.col("cost")
+    return found.select(F.explode("genres").alias("genre"), "box_office", "cost").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.sum("box_office").alias("revenue"),
+        F.sum("cost").alias("cost"),
+        F.count(profit).alias("both_known"),
+        F.sum(profit).alias("profit"),
+    )
+
+
+def linkage_quality(docs: DataFrame, clean: DataFrame) -> DataFrame:
+    """How well matching by title finds the documents that the feed names by id: one row of counts and ratios.
+
+    Titles are counted before they meet the labels, so a common title makes
+    one row with a count, not a row for each match.
+    """
+    judged = clean.where(F.col("titleLabel").isNotNull()).join(docs.select("_id", "title"), "_id")
+    per_label = judged.groupBy("titleLabel").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_if(F.col("title") == F.col("titleLabel")).alias("_right")
+    )
+    per_title = docs.groupBy(F.col("title").alias("titleLabel")).agg(F.count(F.lit(1)).alias("_docs"))
+    sums = per_label.join(per_title, "titleLabel", "left").agg(
+        F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum(F.col("_lines") * F.col("_docs")), F.lit(0)).alias("matches"),
+        F.coalesce(F.sum("_right"), F.lit(0)).alias("right"),
+    )
+    return sums.select(
+        "*",
+        F.when(F.col("matches") > 0, F.col("right") / F.col("matches")).alias("precision"),
+        F.when(F.col("lines") > 0, F.col("right") / F.col("lines")).alias("recall"),
+    )
+
+
 def linkage_report(by_title: DataFrame, by_id_count: DataFrame, several: DataFrame) -> DataFrame:
     """Titles changed by title, titles matched by id, their difference, and labels with several matches.
 

@@ -9,6 +9,8 @@ and compare the rows; it is a statement of the expected answer, not a plan.
 
 from __future__ import annotations
 
+from reelframe.sources.schemas import DUMPS
+
 # Shared definitions of the normalised catalogue.
 CATALOGUE_CTES = """
 titles AS (
@@ -427,6 +429,42 @@ SELECT d._id, m.box_office, m.cost, m.distributorLabel, m.MPAA_film_ratingLabel
 FROM docs d LEFT JOIN matched m ON m._id = d._id AND m.rn = 1
 """
 
+TITLE_TYPE_COUNTS_BY_DECADE = "WITH " + CATALOGUE_CTES + """
+SELECT type, CAST(floor(start_year / 10.0) * 10 AS INTEGER) AS decade, CAST(count(*) AS BIGINT) AS titles,
+       avg(avg_rating) AS avg_rating, avg(num_votes) AS avg_votes
+FROM titles GROUP BY ALL
+"""
+
+BOX_OFFICE_BY_GENRE = "WITH " + CATALOGUE_CTES + "," + FEED_CTES + """
+SELECT g.genre, CAST(count(*) AS BIGINT) AS titles, sum(c.box_office) AS revenue, sum(c.cost) AS cost,
+       CAST(count(c.box_office - c.cost) AS BIGINT) AS both_known, sum(c.box_office - c.cost) AS profit
+FROM clean c JOIN genre_pairs g ON g.title_id = c._id
+WHERE c.box_office IS NOT NULL OR c.cost IS NOT NULL
+GROUP BY g.genre
+"""
+
+LINKAGE_QUALITY = "WITH " + CATALOGUE_CTES + "," + FEED_CTES + """,
+docs AS (SELECT title_id, replace(title, '"', '\'\'') AS title FROM titles),
+judged AS (SELECT * FROM clean WHERE titleLabel IS NOT NULL AND _id IN (SELECT title_id FROM docs)),
+pairs AS (SELECT j._id = d.title_id AS good FROM judged j JOIN docs d ON d.title = j.titleLabel),
+counts AS (
+  SELECT (SELECT count(*) FROM judged) AS lines, (SELECT count(*) FROM pairs) AS matches,
+         (SELECT count(*) FROM pairs WHERE good) AS right_pairs
+)
+SELECT lines, matches, right_pairs AS "right", right_pairs / nullif(matches, 0) AS precision,
+       right_pairs / nullif(lines, 0) AS recall
+FROM counts
+"""
+
+PROFILE_RAW_DUMPS = "\nUNION ALL\n".join(
+    f"""SELECT '{dump}' AS dump, '{column}' AS column_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) - count({column}) AS BIGINT) AS missing, CAST(count(DISTINCT {column}) AS BIGINT) AS distinct_values,
+       CAST(count(*) FILTER (regexp_full_match(CAST({column} AS VARCHAR), '-?[0-9]+')) AS BIGINT) AS whole_numbers
+FROM {dump}"""
+    for dump, schema in DUMPS.items()
+    for column in schema.fieldNames()
+)
+
 FEED_TITLES_WITH_SEVERAL_MATCHES = "WITH " + DOCUMENT_CTES + "," + FEED_CTES + """
 SELECT l.titleLabel, CAST(count(*) AS BIGINT) AS matches
 FROM (SELECT DISTINCT titleLabel FROM clean WHERE titleLabel IS NOT NULL) l JOIN docs d ON d.title = l.titleLabel
@@ -637,7 +675,8 @@ GROUP BY c.id, c.x, c.y
 """
 
 NESTED_DOC_DIRECTOR_ACTOR_TITLES = "WITH " + CATALOGUE_CTES + """
-SELECT t.title_id, replace(t.original_title, '"', '''') AS originaltitle, d.name AS director_name, a.name AS actor_name,
+SELECT t.title_id, replace(t.original_title, '"', '''') AS originaltitle,
+       d.member_id AS director_id, d.name AS director_name, a.member_id AS actor_id, a.name AS actor_name,
        (SELECT list(""" + _Q + " ORDER BY " + _Q + """)
         FROM cast_roles cr JOIN characters c ON c.character_id = cr.character_id
         WHERE cr.title_id = t.title_id AND cr.actor_id = a.member_id) AS roles
@@ -662,6 +701,10 @@ NESTED_BY_QUERY = {
 
 # Query name -> reference SQL, for every query whose whole answer is stated here.
 BY_QUERY = {
+    "title_type_counts_by_decade": TITLE_TYPE_COUNTS_BY_DECADE,
+    "box_office_by_genre": BOX_OFFICE_BY_GENRE,
+    "linkage_quality": LINKAGE_QUALITY,
+    "profile_raw_dumps": PROFILE_RAW_DUMPS,
     "build_movie_schema": BUILD_MOVIE_SCHEMA,
     "movie_people": MOVIE_PEOPLE,
     "movie_crew": MOVIE_CREW,

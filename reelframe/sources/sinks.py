@@ -60,7 +60,6 @@ def write_for_lookup(
     partition_by: list[str] | None = None,
     range_by: list[str] | None = None,
     sort_by: list[str] | None = None,
-    files: int | None = None,
     mode: str = "errorifexists",
 ) -> None:
     """Lay a table out so that filters skip data.
@@ -69,14 +68,16 @@ def write_for_lookup(
     disjoint key range (Parquet min/max statistics then prune whole files for
     prefix lookups); ``partition_by`` writes one folder per value so equality
     filters prune folders; ``sort_by`` orders rows inside each file so row
-    groups are prunable as well.
+    groups are prunable as well.  The number of tasks follows the data: adaptive
+    execution joins small partitions and splits a folder that holds much of the table.
+    End ``range_by`` with a unique column if many rows share the others.
     """
     if range_by:
-        df = df.repartitionByRange(files or df.sparkSession.sparkContext.defaultParallelism, *range_by)
+        df = df.repartitionByRange(*range_by)
     elif partition_by:
-        df = df.repartition(files or df.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    if partition_by or sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *(sort_by or []))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

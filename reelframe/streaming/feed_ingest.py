@@ -59,22 +59,21 @@ def start_feed_ingest(
     spark: SparkSession,
     landing_dir: str,
     out_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     source_format: str = "parquet",
     available_now: bool = True,
 ):
     """Start the stream from ``landing_dir`` into ``out_dir/table``; returns the running query.
 
     ``out_dir/_checkpoint`` holds the stream's progress, ``out_dir/seen`` the
-    ids already assigned.  Restarting with the same ``out_dir`` resumes where
+    ids already assigned.  A batch takes ``files_per_batch`` files, or all that
+    have landed if that is None.  Restarting with the same ``out_dir`` resumes where
     the last committed batch ended.
     """
-    stream = (
-        spark.readStream.format(source_format)
-        .schema(BOX_OFFICE_FEED)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(landing_dir)
-    )
+    reader = spark.readStream.format(source_format).schema(BOX_OFFICE_FEED)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.load(landing_dir)
     table_dir, seen_dir = f"{out_dir}/table", f"{out_dir}/seen"
 
     def process(batch: DataFrame, batch_id: int) -> None:
