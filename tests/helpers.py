@@ -20,7 +20,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        # Sums of large amounts differ in their last digits with the order of the rows.
+        return None if math.isnan(v) else round(v, 6) if abs(v) < 1e6 else float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if hasattr(v, "asDict"):
