@@ -20,8 +20,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def norm(v):
     if isinstance(v, float):
-        # Sums of large amounts differ in their last digits with the order of the rows.
-        return None if math.isnan(v) else round(v, 6) if abs(v) < 1e6 else float(f"{v:.10g}")
+        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if hasattr(v, "asDict"):
@@ -38,6 +37,15 @@ def bag(rows) -> list:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
+def alike(a, b) -> bool:
+    """Equal rows, but for the last digits of sums and means, which depend on the order of the rows."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(alike(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def wrap(value):
     """A feed field wrapper ``{"value": x}``; ``None`` leaves the field missing."""
     return None if value is None else (value,)

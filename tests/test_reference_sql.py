@@ -6,7 +6,7 @@ import pytest
 
 from reelframe import jobs
 from reelframe.plans.reference_sql import BY_QUERY, NESTED_BY_QUERY
-from tests.helpers import bag, duck
+from tests.helpers import alike, bag, duck
 
 # Queries whose job lives outside the library (the streaming check stages its input first).
 LIBRARY_QUERIES = sorted(name for name in BY_QUERY if hasattr(jobs, name))
@@ -21,7 +21,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     df = getattr(jobs, name)(spark, path)
     rel = duck(path).sql(BY_QUERY[name])
     assert list(df.columns) == list(rel.columns)
-    assert bag(df.collect()) == bag(rel.fetchall())
+    assert alike(bag(df.collect()), bag(rel.fetchall()))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -33,4 +33,4 @@ def test_nested_results_match_reference_sql(spark, data_root, folder, name):
     df = getattr(jobs, name)(spark, path)
     rel = duck(path).sql(NESTED_BY_QUERY[name])
     assert list(df.columns) == list(rel.columns)
-    assert bag(df.collect()) == bag(rel.fetchall())
+    assert alike(bag(df.collect()), bag(rel.fetchall()))
