@@ -32,15 +32,22 @@ ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
 MARKED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|sidebar|menu|nav\w*|breadcrumbs?|comments?|share|social|related|newsletter|subscribe|popup|modal|footer|complementary|contentinfo)(?![a-z])", re.I)
 ARTICLE = {"article", "main"}
 WHOLE = {"html", "body", "main"}  # their classes tell what else the page has, as in "has-sidebar"
+COMMENTS = re.compile(r"(?:class|id)\s*=\s*[\"']?(?:[^\"'>]*\s)?(?:comments?|comments-area|comment-(?:list|body))(?![^\s\"'>])", re.I)  # each may be an article of its own
+OUTSIDE, DOUBTFUL, INSIDE = range(3)
+UNMARKED, NAMED, ASIDES = range(3)
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, bool]]:
-    """The text blocks of a page in order: (text, whether in an article, whether marked as an aside)."""
-    open_tags: list[tuple[str, bool, bool]] = []
+def blocks(page: str) -> Iterator[tuple[str, int, int]]:
+    """The text blocks of a page in order: (text, whether in an article, whether marked as an aside).
+
+    A class, id or role of an article or of what is around it may as well describe the
+    layout or the topic, so it marks no article; such an article is DOUBTFUL.
+    """
+    open_tags: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    state, at = (False, False), 0
+    state, at = (OUTSIDE, UNMARKED), 0
 
-    def block() -> Iterator[tuple[str, bool, bool]]:
+    def block() -> Iterator[tuple[str, int, int]]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
@@ -58,7 +65,11 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool]]:
             continue
         if name == "br":
             parts.append(" ")
-        marked = name in ASIDE or name == "header" and not state[0] or bool(found[3] and name not in WHOLE and MARKED.search(found[3]))
+        marked = UNMARKED
+        if name in ASIDE - {"form"} or name == "header" and not state[0] or found[3] and name not in WHOLE and COMMENTS.search(found[3]):
+            marked = ASIDES
+        elif name == "form" or found[3] and name not in WHOLE and MARKED.search(found[3]):
+            marked = NAMED  # some sites put the whole page into a form
         if name in INLINE and not marked and not (found[1] and any(t[0] == name for t in open_tags)):
             continue
         yield from block()
@@ -69,24 +80,40 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool]]:
         elif name not in VOID:
             if name in {"p", "li"} and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
-            before = open_tags[-1][1:] if open_tags else (False, False)
-            open_tags.append((name, before[0] or name in ARTICLE, before[1] or marked))
-        state = open_tags[-1][1:] if open_tags else (False, False)
+            inside, aside = open_tags[-1][1:] if open_tags else (OUTSIDE, UNMARKED)
+            aside = max(aside, marked)
+            if name in ARTICLE:
+                outermost = not inside or name == "article" and all(t[0] != "article" for t in open_tags)
+                inside = max(inside, DOUBTFUL if aside else INSIDE)
+                if outermost and aside == NAMED:
+                    aside = UNMARKED
+            open_tags.append((name, inside, aside))
+        state = open_tags[-1][1:] if open_tags else (OUTSIDE, UNMARKED)
     parts.append(html.unescape(page[at:]))
     yield from block()
 
 
+def _split(page: str) -> tuple[str | None, str, str]:
+    """The article of a page (None if there is none), and the unmarked and marked text outside of it, a line for each block.
+
+    If all articles are doubtful and there is unmarked text besides, either may be the main
+    text, so both count as text outside of articles.
+    """
+    found = list(blocks(page))
+    unmarked = [(text, inside) for text, inside, aside in found if not aside]
+    levels = {inside for _, inside in unmarked}
+    least = INSIDE + 1 if levels == {OUTSIDE, DOUBTFUL} else DOUBTFUL
+    article = [text for text, inside in unmarked if inside >= least]
+    return "\n\n".join(article) if article else None, "\n".join(text for text, inside in unmarked if inside < least), "\n".join(text for text, _, aside in found if aside)
+
+
 def _parsed(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """Per page: article (None if there is none), and the unmarked and marked text outside of it, a line for each block."""
+    """Per page: id, url, and its text as ``article``, ``plain`` and ``marked``."""
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for page in batch.column(2).to_pylist():
-                found = list(blocks(page))
-                article = [t for t, inside, aside in found if inside and not aside]
-                out.append(("\n\n".join(article) if article else None, "\n".join(t for t, inside, aside in found if not inside and not aside), "\n".join(t for t, _, aside in found if aside)))
+            out = [_split(page) for page in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(list(c), pa.string()) for c in zip(*out, strict=True))], ["id", "url", "article", "plain", "marked"]) if out else batch.slice(0, 0)
 
     return rows.where("html <> ''").mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, url string, article string, plain string, marked string")

@@ -172,6 +172,21 @@ def test_main_text_of_pages(spark):
     assert found == {0: "A & B\n\none two three\n\nfour", 1: "Only here stands this text", 2: "Another one", 3: ""}
 
 
+@pytest.mark.parametrize(
+    ("page", "parts"),
+    [
+        ("<div class='content has-sidebar'><article>A<div class='share'>s</div></article><div class='sidebar'>b</div></div>", ("A", "", "s\nb")),
+        ("<article class='post category-social'>A</article><article>B</article>", ("A\n\nB", "", "")),
+        ("<main><form id='page'><div class='has-ads'><article>A</article></div></form></main>", ("A", "", "")),
+        ("<article>A<div class='related'><article>b</article></div></article><div id='comments'><article>c</article></div>", ("A", "", "b\nc")),
+        ("<div>Main text</div><div class='sidebar'><article>Teaser</article></div>", (None, "Main text\nTeaser", "")),
+        ("<div>Main text</div><aside><article>teaser</article></aside>", (None, "Main text", "teaser")),
+    ],
+)
+def test_marks_around_articles(page, parts):
+    assert pages._split(page) == parts
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicates(none).count() == 0
