@@ -15,14 +15,15 @@ from reelframe.llm.languages import UNKNOWN, identify, learn
 from reelframe.llm.near_duplicates import without_near_duplicates
 from reelframe.llm.packing import pack
 from reelframe.llm.repeated_passages import remove_repeated_passages
-from reelframe.llm.tables import stored, table, without
+from reelframe.llm.tables import ROW, numbered, stored, table, without
 from reelframe.llm.tokens import default_tokenizer
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; those without a letter go."""
-    found = identify(docs, learn(docs))
-    return without(docs, found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "doc_id")
+    rows = numbered(docs)
+    found = identify(rows, learn(docs), id_col=ROW)
+    return without(rows, found.where(F.col("lang_pred") == UNKNOWN).select(ROW))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

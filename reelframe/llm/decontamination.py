@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm.tables import table, without
+from reelframe.llm.tables import ROW, numbered, table, without
 
 WIDTH = 13
 # Runs of 0-9, a-z and all characters beyond ASCII.
@@ -96,9 +96,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
     return counted.select(F.col("doc").alias(id_col), "n_words", "n_hit", "items", ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def decontaminate(documents: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    return without(documents, contamination(documents, benchmark, id_col, text_col).where("contaminated").select(id_col), id_col)
+    rows = numbered(documents)
+    return without(rows, contamination(rows, benchmark, ROW, text_col).where("contaminated").select(ROW))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.components import connected_components
 from reelframe.llm.spans import BYTE_VALUE, mix, ragged, span_hashes, text_slices, window_hashes, word_bounds
-from reelframe.llm.tables import stored, table, without
+from reelframe.llm.tables import ROW, numbered, stored, table, without
 
 SHINGLE = 5
 PERCENT = 75
@@ -255,9 +255,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of every group of near duplicates, with all its columns."""
-    groups = near_duplicates(documents, id_col, text_col)
-    return without(documents, groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col), id_col)
+    """One document of every group of near duplicates, the one with the smallest id, with all its columns.
+
+    Of rows that share the smallest id, one stays; a row without an id only if no other has one.
+    """
+    rows = numbered(documents)
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    groups = near_duplicates(rows.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text")
+    return without(rows, groups.where("place.row <> component_id.row").select("place.row"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelframe.session import run_dir
 
+ROW = "_row"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def without(documents: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """The documents whose id is not among ``ids`` (one column), with all their columns.
+def numbered(documents: DataFrame) -> DataFrame:
+    """The documents, stored with a number for each row in ``_row``, as ids may be missing or shared."""
+    return stored(documents.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def without(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``numbered`` documents whose number is not among ``rows`` (one column), with the columns they came with.
 
-    The ids are written first, so that Spark knows how many there are and moves the
-    documents only if the ids are too many to send to every task.
+    The numbers are written first, so that Spark knows how many there are and moves the
+    documents only if they are too many to send to every task.
     """
-    dropped = stored(ids.toDF("_dropped_id").distinct(), "dropped-ids")
-    return documents.join(dropped, documents[id_col].eqNullSafe(dropped["_dropped_id"]), "left_anti")
+    dropped = stored(rows.toDF("_dropped_row"), "dropped-rows")
+    return documents.join(dropped, documents[ROW] == dropped["_dropped_row"], "left_anti").drop(ROW)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -202,6 +202,22 @@ def test_empty_tables(spark, docs):
     assert warc.read_archives(warc.write_archives(web, run_dir(spark, "warc"))).count() == 0
 
 
+def test_filters_decide_by_row(spark, small_dir):
+    rng = random.Random(3)
+    twice, others = sample(rng, 50), [sample(rng, 50) for _ in range(4)]
+    item = table(spark, small_dir, "benchmark").where("length(text) > 100").first()["text"]
+    rows = [(1, twice), (1, twice), (None, others[0]), (None, others[0]), (None, others[1]), (2, others[2]), (2, item), (None, item + " end"), (2, "12 34"), (None, others[3]), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string").repartition(3)
+
+    def kept(stage) -> list[tuple]:
+        return sorted(((r["doc_id"], r["text"]) for r in stage(spark, docs, small_dir).collect()), key=str)
+
+    assert kept(corpus_pipeline.known_language) == sorted((r for r in rows if r[1] not in (None, "12 34")), key=str)
+    once = kept(corpus_pipeline.one_of_each_group)
+    assert Counter(t for _, t in once if t and item not in t) == Counter([twice, *others, "12 34"])
+    assert kept(corpus_pipeline.clean_of_benchmarks) == sorted((r for r in rows if not r[1] or item not in r[1]), key=str)
+
+
 def test_pipeline_stages_keep_columns(spark, small_dir):
     docs = table(spark, small_dir, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
