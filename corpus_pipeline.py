@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm.decontamination import decontaminate
-from reelframe.llm.languages import UNKNOWN, identify, learn
+from reelframe.llm.languages import UNKNOWN, has_letter, identify, learn
 from reelframe.llm.near_duplicates import without_near_duplicates
 from reelframe.llm.packing import pack
 from reelframe.llm.repeated_passages import remove_repeated_passages
@@ -20,9 +20,15 @@ from reelframe.llm.tokens import default_tokenizer
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
+    """Documents whose language can be told; those without a letter go.
+
+    If no document has a label to learn from, all that have a letter stay.
+    """
+    model = learn(docs) if "lang" in docs.columns else None
+    if not model or not model[0]:
+        return docs.where(has_letter("text"))
     rows = numbered(docs)
-    found = identify(rows, learn(docs), id_col=ROW)
+    found = identify(rows, model, id_col=ROW)
     return without(rows, found.where(F.col("lang_pred") == UNKNOWN).select(ROW))
 
 

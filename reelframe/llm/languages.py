@@ -91,6 +91,11 @@ def mixture(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return share / share.sum(axis=1, keepdims=True), chosen
 
 
+def has_letter(text_col: str) -> Column:
+    """Whether a text has a letter of any script; null for a null text."""
+    return F.col(text_col).rlike(r"\p{L}")
+
+
 def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The languages of each document row: id, ``lang_pred``, ``score`` and ``languages``.
 
@@ -99,7 +104,7 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], id_col:
     has no letter is ``und`` with score 0, as is every text if nothing was learned.
     """
     names, table_of = model
-    docs = documents.select(F.col(id_col).alias("id"), F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("text"))
+    docs = documents.select(F.col(id_col).alias("id"), F.when(has_letter(text_col), F.col(text_col)).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -218,6 +218,12 @@ def test_filters_decide_by_row(spark, small_dir):
     assert kept(corpus_pipeline.clean_of_benchmarks) == sorted((r for r in rows if not r[1] or item not in r[1]), key=str)
 
 
+def test_unlabelled_documents_stay(spark, small_dir):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "слово", None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, small_dir).collect()} == {1, 4}
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs.drop("lang"), small_dir).collect()} == {1, 4}
+
+
 def test_pipeline_stages_keep_columns(spark, small_dir):
     docs = table(spark, small_dir, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
