@@ -23,7 +23,6 @@ BINS = 1 << 16
 SAMPLE_PER_LANGUAGE = 4000
 SHARES = 256
 ROUNDS = 6
-MOST_LANGUAGES = 3
 LETTER = np.array([chr(b).isalpha() or b >= 0x80 for b in range(256)])
 LOWER = np.where(LETTER, np.frombuffer(bytes(range(256)).lower(), np.uint8), 0x20).astype(np.uint32)
 
@@ -77,16 +76,20 @@ def mixture(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
         share = np.add.reduceat(weight, first[:-1], axis=0) / n_words[:, None]
     order = np.argsort(-share, axis=1, kind="stable")
     best = np.full(len(n_words), -np.inf)
-    chosen = np.zeros_like(share, bool)
-    for k in range(1, min(MOST_LANGUAGES, n_langs) + 1):
-        members = np.zeros_like(chosen)
-        np.put_along_axis(members, order[:, :k], True, axis=1)
-        own = np.where(members, share, 0)
-        own /= own.sum(axis=1, keepdims=True)
-        fit = np.add.reduceat(np.log((np.repeat(own, n_words, axis=0) * likely).sum(axis=1) + 1e-9), first[:-1])
-        fit = fit - k * (np.log(n_words) / 2 + 2)
-        chosen[fit > best] = members[fit > best]
+    size = np.zeros(len(n_words), np.int64)
+    text = np.repeat(np.arange(len(n_words)), n_words)
+    # The k languages with the largest shares, for every k: each adds its part to the sums of those before it.
+    total, explained = np.zeros(len(n_words), np.float32), np.zeros(len(words), np.float32)
+    for k in range(1, n_langs + 1):
+        added = order[:, k - 1]
+        part = share[np.arange(len(n_words)), added]
+        total += part
+        explained += part[text] * likely[np.arange(len(words)), added[text]]
+        fit = np.add.reduceat(np.log(explained / total[text] + 1e-9), first[:-1]) - k * (np.log(n_words) / 2 + 2)
+        size[fit > best] = k
         best = np.maximum(best, fit)
+    chosen = np.zeros_like(share, bool)
+    np.put_along_axis(chosen, order, np.arange(n_langs) < size[:, None], axis=1)
     share = np.where(chosen, share, 0)
     return share / share.sum(axis=1, keepdims=True), chosen
 

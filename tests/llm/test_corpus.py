@@ -138,6 +138,16 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert sum(r["lang"] == r["lang_pred"] for r in found) >= 0.97 * len(found)
 
 
+def test_every_language_of_a_mixture_is_found():
+    n_langs, each = 6, 50
+    words = np.full((5 * each + 20, n_langs), -30, np.float32)
+    words[np.arange(5 * each), np.repeat(np.arange(5), each)] = -10
+    words[5 * each :, 5] = -10
+    share, chosen = languages.mixture(words, np.array([0, 5 * each, 5 * each + 20]))
+    assert chosen.tolist() == [[True] * 5 + [False], [False] * 5 + [True]]
+    assert np.allclose(share[0, :5], 0.2, atol=0.01)
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((3000, 24))
