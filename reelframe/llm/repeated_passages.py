@@ -64,18 +64,19 @@ def _phrases(docs: DataFrame, width: int, phrase: int, parts: int) -> DataFrame:
 def occurrences(symbols: np.ndarray, places: np.ndarray, phrase: int) -> np.ndarray:
     """Start of every occurrence, in a sequence of word numbers, of the phrases that stand at ``places``.
 
-    Each word is written as three characters, of which only the first is above 127, so
-    that a match always begins at a word.
+    Each word is written as three characters, or more if the numbers need them, of which
+    only the first is above 127, so that a match always begins at a word.
     """
-    coded = np.stack([128 + (symbols >> 14), symbols >> 7 & 127, symbols & 127], axis=1).astype(np.uint8).tobytes().decode("latin-1")
+    size = max(3, -(-int(symbols.max(initial=0)).bit_length() // 7))
+    coded = np.stack([(symbols >> 7 * k & 127) + 128 * (k == size - 1) for k in reversed(range(size))], axis=1).astype(np.uint8).tobytes().decode("latin-1")
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for i in places:
-        automaton.add_word(coded[3 * i : 3 * (i + phrase)])
+        automaton.add_word(coded[size * i : size * (i + phrase)])
     if not len(automaton):
         return np.zeros(0, np.int64)
     automaton.make_automaton()
     ends = np.fromiter((end for end, _ in automaton.iter(coded)), np.int64)
-    return (ends + 1) // 3 - phrase
+    return (ends + 1) // size - phrase
 
 
 def _located(texts: DataFrame, recurring: DataFrame, width: int, phrase: int, parts: int) -> DataFrame:
@@ -90,9 +91,7 @@ def _located(texts: DataFrame, recurring: DataFrame, width: int, phrase: int, pa
                 places = known.among(keys, first[:-1])
                 if not len(places):
                     continue
-                distinct, symbols = np.unique(words, return_inverse=True)
-                if len(distinct) >= 1 << 21:
-                    raise ValueError("more distinct words in a batch of texts than the automaton can tell apart")
+                _, symbols = np.unique(words, return_inverse=True)
                 found = occurrences(symbols, places, phrase)
                 text = _text_of(first)
                 starts = np.flatnonzero(covered(np.maximum(found - (width - phrase), 0), width - phrase + 1, len(words) - width + 1))

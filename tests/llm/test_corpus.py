@@ -81,6 +81,13 @@ def test_repeated_passages_match_counted_windows(docs, rows):
         assert found[i] == (len(w), sum(gone), " ".join(x for x, g in zip(w, gone, strict=True) if not g))
 
 
+def test_passages_of_a_text_with_millions_of_words(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(1, f"{passage} {' '.join(map(str, range((1 << 21) + 10)))} {passage}"), (2, "a b")]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_words", "n_removed")
+    assert sorted(map(tuple, found.collect())) == [(1, (1 << 21) + 90, 80), (2, 2, 0)]
+
+
 def test_repeated_strings_match_counted_windows(docs, rows):
     texts = [list((t or "").encode()) for _, t, *_ in rows]
     counts = windows(texts, 200)
