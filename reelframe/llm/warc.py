@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm.files import filesystem, new_file
@@ -36,7 +36,7 @@ def record(page_id: str, url: str | None, payload: bytes, refers_to: str | None,
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}"]
     if url is not None:
-        head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url)[:8000])
+        head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -53,6 +53,15 @@ def parse_header(data: bytes) -> tuple[dict[str, str], int, int] | None:
     return (fields, end + 4, end + 4 + int(size) + 4) if size.isascii() and size.isdigit() else None
 
 
+def read_header(f: pa.NativeFile, at: int) -> bytes:
+    """The bytes of a file from ``at`` on, as many as hold the record header there."""
+    f.seek(at)
+    data = f.read(HEADER_BYTES)
+    while data.startswith(MAGIC) and b"\r\n\r\n" not in data and (more := f.read(len(data))):
+        data += more
+    return data
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_bytes: int = 0) -> DataFrame:
     """Write a record per page row; returns ``path`` and ``size`` of each archive.
 
@@ -94,14 +103,20 @@ def _candidates(stretches: DataFrame) -> DataFrame:
                 with system.open_input_file(name) as f:
                     f.seek(row["start"])
                     data = f.read(row["end"] - row["start"] + HEADER_BYTES)
-                leaves: dict[int, int] = {}
-                for found in reversed([m.start() for m in re.finditer(re.escape(MAGIC), data)]):
-                    at = row["start"] + found
-                    parsed = parse_header(data[found : found + HEADER_BYTES]) if at < row["end"] else None
-                    if parsed:
-                        following = at + parsed[2]
-                        if following >= row["end"] or following in leaves:
-                            leaves[at] = leaves.get(following, following)
+                    places = [m.start() for m in re.finditer(re.escape(MAGIC), data)]
+                    leaves: dict[int, int] = {}
+                    for i, found in reversed(list(enumerate(places))):
+                        at = row["start"] + found
+                        if at >= row["end"]:
+                            continue
+                        # Only the address in a header can end like the start of a record, so a header is over before the second such place.
+                        parsed = parse_header(data[found : places[i + 2]] if i + 2 < len(places) else data[found:])
+                        if not parsed and i + 2 >= len(places) and data.find(b"\r\n\r\n", found) < 0:
+                            parsed = parse_header(read_header(f, at))
+                        if parsed:
+                            following = at + parsed[2]
+                            if following >= row["end"] or following in leaves:
+                                leaves[at] = leaves.get(following, following)
                 yield pa.RecordBatch.from_arrays([pa.array([row["path"]] * len(leaves), pa.string()), pa.array(list(leaves), pa.int64()), pa.array(list(leaves.values()), pa.int64())], ["path", "at", "next"])
 
     return stretches.mapInArrow(scan, "path string, at long, next long")
@@ -122,9 +137,11 @@ def _entries(stretches: DataFrame, jumps: DataFrame) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, stretch: int = STRETCH) -> DataFrame:
-    """All records of the archives: page_id and refers_to (as text), payload_bytes, payload_digest and record_type.
+    """All records of the archives: page_id, url, payload, payload_bytes, payload_digest, record_type and refers_to.
 
-    A chain that breaks off, as in a damaged archive, ends there.
+    Ids are text.  White space and control characters of an address are percent-encoded.
+    A revisit has no payload of its own: it is that of the page it refers to, with the same
+    digest.  A chain that breaks off, as in a damaged archive, ends there.
     """
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(stretch).cast("long")))
     stretches = archives.select("path", "size", starts.alias("start")).select("path", "start", F.least("size", F.col("start") + stretch).alias("end"))
@@ -139,8 +156,7 @@ def read_archives(archives: DataFrame, stretch: int = STRETCH) -> DataFrame:
                 out, at = [], row["at"]
                 with system.open_input_file(name) as f:
                     while at < row["end"]:
-                        f.seek(at)
-                        data = f.read(HEADER_BYTES)
+                        data = read_header(f, at)
                         parsed = parse_header(data)
                         if not parsed:
                             break
@@ -153,16 +169,25 @@ def read_archives(archives: DataFrame, stretch: int = STRETCH) -> DataFrame:
                         size = int(http.rpartition(b"Content-Length: ")[2])
                         if kind == "response" and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
                             raise ValueError(f"damaged record at {at} of {row['path']}")
-                        out.append({"page_id": page or None, "payload_bytes": size, "payload_digest": digest, "record_type": kind, "refers_to": fields.get("WARC-Refers-To", "")[10:-1] or None})
+                        out.append({"page_id": page or None, "url": fields.get("WARC-Target-URI"), "payload": payload if kind == "response" else None, "payload_bytes": size, "payload_digest": digest, "record_type": kind, "refers_to": fields.get("WARC-Refers-To", "")[10:-1] or None})
                         at += following
-                yield pa.RecordBatch.from_pylist(out, pa.schema([("page_id", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string())]))
+                yield pa.RecordBatch.from_pylist(out, pa.schema([("page_id", pa.string()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string())]))
+
+    return todo.mapInArrow(read, "page_id string, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to string")
+
 
-    return todo.mapInArrow(read, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string")
+def payload_digest(payload: str) -> Column:
+    """SHA-1 of a binary column in base 32, as archives write it."""
+    digits = [F.lpad(F.conv(F.substring(F.sha1(payload), at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
+    return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages and list the records of the archives."""
+    """Archive all pages and list the records of the archives, with sizes and digests of the payloads read back."""
     pages = table(spark, folder, "pages")
     kind = pages.schema["page_id"].dataType
     found = read_archives(write_archives(pages, run_dir(spark, "page-archives")))
-    return found.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})
+    size, digest = F.octet_length("payload").cast("long"), payload_digest("payload")
+    return found.select(
+        F.col("page_id").cast(kind), F.coalesce(size, "payload_bytes").alias("payload_bytes"), F.coalesce(digest, "payload_digest").alias("payload_digest"), "record_type", F.col("refers_to").cast(kind)
+    )

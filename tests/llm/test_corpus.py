@@ -182,6 +182,19 @@ def test_archives_reject_records_inside_pages(spark):
     assert found == {i: (len((h or "").encode()), "revisit" if i in refers else "response", refers.get(i)) for i, h in enumerate(html)}
 
 
+def test_pages_are_restored_from_archives(spark):
+    """The long addresses are made up; one ends like the start of a record."""
+    urls = ["http://h/" + "a" * 9000, "http://h/" + "b" * 200_000 + "WARC/1.1", None, "http://h/c"]
+    html = ["<p>ä</p>", "<p>b</p>", "<p>ä</p>", None]
+    rows = spark.createDataFrame(list(zip(range(4), urls, html, strict=True)), "page_id long, url string, html string").coalesce(1)
+    archives = warc.write_archives(rows, run_dir(spark, "warc"))
+    for stretch in (5000, warc.STRETCH):
+        found = {int(r["page_id"]): r for r in warc.read_archives(archives, stretch).withColumn("own", warc.payload_digest("payload")).collect()}
+        assert [found[i]["url"] for i in range(4)] == urls
+        assert [bytes(found[int(found[i]["refers_to"] or i)]["payload"]).decode() for i in range(4)] == [h or "" for h in html]
+        assert all(r["own"] in (None, r["payload_digest"]) for r in found.values())
+
+
 def test_main_text_of_pages(spark):
     shared = "<div>Welcome to the common heading of every page on this small host</div>"
     html = ["<body class='has-sidebar'><nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<br>three<p>four<div class='ad'>buy</div></article><footer>f</footer>", f"{shared}<div>Only here stands this text</div>", f"{shared}<p>Another one</p>", None]
