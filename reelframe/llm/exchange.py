@@ -107,17 +107,29 @@ def covered(starts: np.ndarray, widths: int | np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0
 
 
-def repeated_windows(sent: DataFrame, parts: int) -> DataFrame:
+def once_a_text(windows: np.ndarray, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One place of every window in each text, copies of a text being one."""
+    order = np.lexsort((keys, windows))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(windows[order]) != 0) | (np.diff(keys[order]) != 0)
+    chosen = order[new]
+    return windows[chosen], keys[chosen], places[chosen]
+
+
+def repeated_windows(sent: DataFrame, parts: int, by_text: bool = False) -> DataFrame:
     """Of windows sent by fingerprint, those that occur more than once, sent back by key.
 
     Columns of the packed rows: ``windows`` (fingerprints), ``keys`` and ``places`` (where
     each starts).  A fingerprint that one task meets many times arrives from it as two
     occurrences at most; the others are in rows of negative parts, which pass through.
+    With ``by_text`` only those count that occur in texts of different keys.
     """
 
     def decide(rows: pa.Table) -> pa.Table:
         windows, keys, places = unpacked(rows, "windows", np.uint64), unpacked(rows, "keys", np.int64), unpacked(rows, "places", np.uint32)
         if rows["part"][0].as_py() >= 0:
+            if by_text:
+                windows, keys, places = once_a_text(windows, keys, places)
             order = np.argsort(windows, kind="stable")
             same = np.diff(windows[order]) == 0
             again = np.zeros(len(order), bool)
@@ -152,7 +164,7 @@ def together(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarr
         yield tuple(np.concatenate(c) for c in zip(*held, strict=True))
 
 
-def sent_windows(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], parts: int) -> Iterator[pa.RecordBatch]:
+def sent_windows(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], parts: int, by_text: bool = False) -> Iterator[pa.RecordBatch]:
     """Pack (fingerprints, keys, places) for ``repeated_windows``."""
     for columns in together(found):
-        yield from packed_windows(*columns, parts).to_batches()
+        yield from packed_windows(*(once_a_text(*columns) if by_text else columns), parts).to_batches()

@@ -3,7 +3,7 @@
 The text outside of articles is read as one stream of words per page.  A suffix array of
 each host's streams, dealt over the cluster by the first eight words of every suffix,
 brings together equal runs of words; those found on more than one page of the host are
-boilerplate.  A page with an article has that as its main text; any other page keeps the
+boilerplate, where pages with equal streams count as one.  A page with an article has that as its main text; any other page keeps the
 runs that are its own.  Parts that are marked as menus, adverts, comments and the like
 never count as main text.
 """
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm.exchange import Places, covered, packed_schema, parts_of, received_texts, repeated_windows, send_texts, sent_windows
+from reelframe.llm.exchange import Places, covered, once_a_text, packed_schema, parts_of, received_texts, repeated_windows, send_texts, sent_windows
 from reelframe.llm.spans import BYTE_VALUE, mix, span_hashes, text_slices, window_hashes, word_bounds
 from reelframe.llm.tables import stored, table
 
@@ -120,7 +120,7 @@ def _parsed(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataF
 
 
 def _own_runs(outside: DataFrame) -> DataFrame:
-    """The words of each text that are not in a run of eight words found on another page of its host."""
+    """By key, the words of each text that are not in a run of eight words found in another text of its host."""
     parts = parts_of(outside)
 
     def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -135,30 +135,33 @@ def _own_runs(outside: DataFrame) -> DataFrame:
                 text = np.repeat(np.arange(len(rows)), np.diff(first))
                 at = np.flatnonzero(text[: len(runs)] == text[len(text) - len(runs) :])
                 named = mix(runs[at] ^ hosts[rows[text[at]]])
-                _, once = np.unique(np.stack([named, text[at].astype(np.uint64)]), axis=1, return_index=True)
-                yield named[once], keys_of[rows[text[at[once]]]], (at - first[text[at]])[once]
+                yield once_a_text(named, keys_of[rows[text[at]]], at - first[text[at]])
 
-    sent = outside.select("key", "text", "host").mapInArrow(lambda b: sent_windows(suffixes(b), parts), packed_schema("windows", "keys", "places"))
+    sent = outside.select("key", "text", "host").mapInArrow(lambda b: sent_windows(suffixes(b), parts, by_text=True), packed_schema("windows", "keys", "places"))
     # Pages with an article need no more words; the others are kept with their own runs only.
-    asked = send_texts(outside.where("asked"), parts)
+    asked = outside.where("asked").groupBy("key").agg(F.first("text").alias("text"))
+    asked = send_texts(asked.withColumn("id", F.lit(None).cast("string")), parts)
 
     def keep(left: pa.Table, right: pa.Table) -> pa.Table:
         known, out = Places.of(right), []
-        for ids, keys, data, offsets in received_texts(left):
+        for _, keys, data, offsets in received_texts(left):
             starts, ends, first, runs = words(data, offsets)
-            shared = np.isin(runs, runs[known.among(keys, first[:-1])])
+            # Only the first place of a run in each text is known, so the others are looked up within the text.
+            text = np.repeat(np.arange(len(keys)), np.diff(first))
+            own = mix(runs ^ mix(text[: len(runs)].astype(np.uint64) + np.uint64(1)))
+            shared = np.isin(own, own[known.among(keys, first[:-1])]) & (text[: len(runs)] == text[len(text) - len(runs) :])
             unique = ~covered(np.flatnonzero(shared), RUN, len(starts))
-            for i, name in enumerate(ids):
+            for i, key in enumerate(keys.tolist()):
                 lines: list[list[str]] = [[]]
                 for w in range(first[i], first[i + 1]):
                     if w > first[i] and 0x0A in data[ends[w - 1] : starts[w]]:
                         lines.append([])
                     if unique[w]:
                         lines[-1].append(data[starts[w] : ends[w]].tobytes().decode())
-                out.append({"id": name, "own": "\n\n".join(" ".join(line) for line in lines if line)})
-        return pa.Table.from_pylist(out, pa.schema([("id", pa.string()), ("own", pa.string())]))
+                out.append({"key": key, "own": "\n\n".join(" ".join(line) for line in lines if line)})
+        return pa.Table.from_pylist(out, pa.schema([("key", pa.int64()), ("own", pa.string())]))
 
-    return asked.groupBy("part").cogroup(repeated_windows(sent, parts).groupBy("part")).applyInArrow(keep, "id string, own string")
+    return asked.groupBy("part").cogroup(repeated_windows(sent, parts, by_text=True).groupBy("part")).applyInArrow(keep, "key long, own string")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -166,17 +169,18 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     White space within a block becomes one space and character references are decoded.  A
     page that is null, empty or holds nothing but boilerplate has an empty text.  Pages
-    without a host are compared with each other.  Rows that share an id share what is
-    found outside of articles.
+    without a host are compared with each other.
     """
-    parsed = _parsed(pages, id_col, url_col, html_col)
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1)))
     asked = F.col("article").isNull() & (F.col("plain") != "")
     text = F.when(asked, F.col("plain")).otherwise(F.concat_ws("\n", "plain", "marked"))
-    outside = parsed.select(F.col("id").cast("string"), F.xxhash64("id", "plain", "marked").alias("key"), text.alias("text"), host.alias("host"), asked.alias("asked"))
-    own = stored(_own_runs(outside).where("own <> ''").dropDuplicates(["id"]), "own-runs")
-    articles = _parsed(pages, id_col, url_col, html_col).select("id", "url", "article").unionAll(pages.where(f"coalesce({html_col}, '') = ''").select(id_col, url_col, F.lit(None).cast("string")))
-    found = articles.join(own.withColumnRenamed("id", "own_id"), F.col("article").isNull() & (F.col("id").cast("string") == F.col("own_id")), "left")
+    key = F.xxhash64(host, text, asked)
+    outside = _parsed(pages, id_col, url_col, html_col).select(key.alias("key"), text.alias("text"), host.alias("host"), asked.alias("asked"))
+    own = stored(_own_runs(outside).where("own <> ''"), "own-runs")
+    # Pages that need no text from there are spread by their ids.
+    articles = _parsed(pages, id_col, url_col, html_col).select("id", "url", "article", F.when(asked, key).otherwise(F.xxhash64("id")).alias("page_key"), asked.alias("asked"))
+    articles = articles.unionAll(pages.where(f"coalesce({html_col}, '') = ''").select(id_col, url_col, F.lit(None).cast("string"), F.xxhash64(id_col), F.lit(False)))
+    found = articles.join(own, F.col("asked") & (F.col("page_key") == F.col("key")), "left")
     return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.coalesce("article", "own", F.lit("")).alias("text"))
 
 

@@ -202,6 +202,19 @@ def test_main_text_of_pages(spark):
     assert found == {0: "A & B\n\none two three\n\nfour", 1: "Only here stands this text", 2: "Another one", 3: ""}
 
 
+def test_copies_and_other_hosts_cut_no_page(spark):
+    heading, story, other = (" ".join(f"{name}{i}" for i in range(12)) for name in "hso")
+    html = [("http://a/1", f"<p>{heading}<p>{story}"), ("http://a/1?print", f"<p>{heading}<p>{story}"), ("http://a/2", f"<p>{heading}<p>{other}"), ("http://b/1", f"<p>{heading}<p>{other}")]
+    rows = spark.createDataFrame([(i, *page) for i, page in enumerate(html)], "page_id long, url string, html string").coalesce(1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")  # all texts meet in one task
+    try:
+        found = {r["page_id"]: r["text"] for r in pages.main_text(rows).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == {0: story, 1: story, 2: other, 3: f"{heading}\n\n{other}"}
+
+
 @pytest.mark.parametrize(
     ("page", "parts"),
     [
