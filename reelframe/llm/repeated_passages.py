@@ -2,11 +2,10 @@
 
 A passage is a run of 35 words.  Every such run holds 20 shorter phrases; the one with
 the smallest fingerprint is the same wherever the run stands, so a repeated run has a
-recurring phrase.  The recurring phrases are confirmed first.  Then the documents are
-dealt into shards; the phrases of a shard are compiled into Aho-Corasick automata, and
-all its documents are streamed through them to locate every occurrence.  The runs
-around these occurrences are counted over the whole corpus, and the words of those that
-occur again are removed.
+recurring phrase.  Exchanging these fingerprints tells which phrases recur, and where.
+An Aho-Corasick automaton for each batch of texts locates all occurrences of the phrases
+known to stand in it.  The runs around these occurrences are counted over the whole
+corpus, and the words of those that occur again are removed.
 """
 
 from __future__ import annotations
