@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm.tables import ROW, numbered, table, without
+from reelframe.llm.tables import numbered, table, without
 
 WIDTH = 13
 # Runs of 0-9, a-z and all characters beyond ASCII.
@@ -98,8 +98,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    rows = numbered(documents)
-    return without(rows, contamination(rows, benchmark, ROW, text_col).where("contaminated").select(ROW))
+    rows, key = numbered(documents)
+    return without(rows, key, contamination(rows, benchmark, key, text_col).where("contaminated").select(key))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

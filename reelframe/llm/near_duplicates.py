@@ -1,8 +1,9 @@
 """Group near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Equal shingle sets are one set from the start.  Shingles are dealt over the cluster in
-packed blocks to find those that several sets share; a set can only have a partner if
-enough of its shingles are shared.  The shared shingles of a set are ordered from rare
+Equal shingle sets are one set from the start.  Each set first compares only the smallest
+of its shingle fingerprints, which finds the sets that can have a partner at all.  The
+shingles of these are dealt over the cluster in packed blocks to find those that several
+sets share; a set can only have a partner if enough of its shingles are shared.  The shared shingles of a set are ordered from rare
 to frequent, and a prefix of them is what it is looked up by.  Each set lengthens its
 prefix as far as that lowers the expected number of candidates, because every shingle
 beyond the shortest prefix raises the number of prefix shingles that a partner must
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.components import connected_components
 from reelframe.llm.spans import BYTE_VALUE, mix, ragged, span_hashes, text_slices, window_hashes, word_bounds
-from reelframe.llm.tables import ROW, numbered, stored, table, without
+from reelframe.llm.tables import numbered, stored, table, without
 
 SHINGLE = 5
 PERCENT = 75
@@ -57,15 +58,17 @@ def _sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray,
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: id, n_shingles and the fingerprint of its set."""
+    """Per row: id, n_shingles, the fingerprint of its set and that of its text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(pa.array(range(len(batch))), batch.column(1)):
                 counts, keys, _ = _sets(data, offsets, size)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(counts), pa.array(keys)], ["id", "n_shingles", "set_key"])
+                at = pa.array(rows)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(counts), pa.array(keys), batch.column(2).take(at)], ["id", "n_shingles", "set_key", "text_key"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, set_key long")
+    texts = docs.select("id", "text", F.xxhash64("text").alias("text_key"))
+    return texts.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, set_key long, text_key long")
 
 
 PACKED = "part int, keys binary, sizes binary, counts binary, shingles binary, shared_by binary"
@@ -96,10 +99,16 @@ def _dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[dict]:
         yield _packed(int(part[a]), *(c[order[a:b]] for c in columns))
 
 
-def _shared_shingles(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
-    """Sets of which at least ``percent`` of the shingles are in other sets too.
+def _needed(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many of the smallest fingerprints that two similar sets have in common both are sure to send."""
+    return np.minimum(1 + n // 16, -(-percent * n // 100))
 
-    Columns: set_key, n, those shingles, rare ones first, and the ``prefix`` to look the set up by.
+
+def _exchanged(docs: DataFrame, size: int, parts: int, smallest: int | None = None) -> DataFrame:
+    """The shingles that several sets sent, back at their sets: packed rows.
+
+    Sets send all shingles or, if only partners of ``smallest`` percent count, as many of
+    the smallest fingerprints as hold the first ``_needed`` ones of any such partner.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +124,9 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int, parts: int) -> Da
                 counts, keys, shingles = _sets(data, offsets, size)
                 _, once = np.unique(keys, return_index=True)
                 once = once[counts[once] > 0]
-                at = np.cumsum(counts) - counts
-                held.append((np.repeat(keys[once], counts[once]), np.repeat(counts[once], counts[once]), shingles[ragged(at[once], counts[once])]))
+                at, n = np.cumsum(counts) - counts, counts[once]
+                sent = n if smallest is None else n + smallest * -n // 100 + _needed(n, smallest)
+                held.append((np.repeat(keys[once], sent), np.repeat(n, sent), shingles[ragged(at[once], sent)]))
                 if sum(len(h[2]) for h in held) >= PACKED_SHINGLES:
                     yield flush()
         if sum(len(h[2]) for h in held):
@@ -136,6 +146,29 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int, parts: int) -> Da
         common = common[np.argsort(keys[common], kind="stable")]
         return pa.Table.from_pylist(list(_dealt((keys[common] % parts).astype(np.int32), keys[common], sizes[common], shingles[common], shared_by[common])), schema)
 
+    schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "sizes", "counts", "shingles", "shared_by"))])
+    return docs.select("text").mapInArrow(deal, PACKED).groupBy("part").applyInArrow(share, PACKED)
+
+
+def _with_partners(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
+    """Keys of the sets that can have a partner, judged by their smallest fingerprints: column ``set_key``."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        keys, sizes, _, _ = _unpacked(rows)
+        keys, first, common = np.unique(keys, return_index=True, return_counts=True)
+        # A partner has at least so many shingles, and sends by its own size.
+        partner = -(-percent * sizes[first].astype(np.int64) // 100)
+        return pa.table({"set_key": keys[common >= _needed(partner, percent)]})
+
+    return _exchanged(docs, size, parts, percent).groupBy("part").applyInArrow(count, "set_key long")
+
+
+def _shared_shingles(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
+    """Sets of which at least ``percent`` of the shingles are in other sets too.
+
+    Columns: set_key, n, those shingles, rare ones first, and the ``prefix`` to look the set up by.
+    """
+
     def gather(rows: pa.Table) -> pa.Table:
         keys, sizes, shingles, shared_by = _unpacked(rows)
         order = np.lexsort((shingles, shared_by, keys))
@@ -150,10 +183,7 @@ def _shared_shingles(docs: DataFrame, size: int, percent: int, parts: int) -> Da
         lengths, needs = (pa.array([c[i] for c in chosen], pa.int64()) for i in (0, 1))
         return pa.Table.from_arrays([pa.array(keys[first]), pa.array(sizes[first]), lists, lengths, needs], ["set_key", "n", "shingles", "length", "need"])
 
-    schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "sizes", "counts", "shingles", "shared_by"))])
-    dealt = docs.select("text").mapInArrow(deal, PACKED)
-    shared = dealt.groupBy("part").applyInArrow(share, PACKED)
-    return shared.groupBy("part").applyInArrow(gather, "set_key long, n long, shingles array<long>, length long, need long")
+    return _exchanged(docs, size, parts).groupBy("part").applyInArrow(gather, "set_key long, n long, shingles array<long>, length long, need long")
 
 
 def prefix(n: int, shared_by: np.ndarray, percent: int) -> tuple[int, int]:
@@ -248,7 +278,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     described = stored(_describe(docs, shingle), "shingle-sets")
-    roots = connected_components(_links(_shared_shingles(docs, shingle, percent, parts), percent))
+    able = stored(_with_partners(docs, shingle, percent, parts), "sets-with-partners")
+    texts = stored(described.join(able, "set_key").select("text_key").distinct(), "texts-with-partners")
+    compared = docs.join(texts, F.xxhash64("text") == F.col("text_key"), "left_semi")
+    roots = connected_components(_links(_shared_shingles(compared, shingle, percent, parts), percent))
     described = described.join(roots, F.col("set_key") == F.col("node"), "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_key")).alias("root"))
     least = stored(described.where("root is not null").groupBy("root").agg(F.min("id").alias("least")), "component-ids")
     return described.join(least, "root", "left").select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("least")).alias("component_id"))
@@ -259,10 +292,10 @@ def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_c
 
     Of rows that share the smallest id, one stays; a row without an id only if no other has one.
     """
-    rows = numbered(documents)
-    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    rows, key = numbered(documents)
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("row"))
     groups = near_duplicates(rows.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text")
-    return without(rows, groups.where("place.row <> component_id.row").select("place.row"))
+    return without(rows, key, groups.where("place.row <> component_id.row").select("place.row"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

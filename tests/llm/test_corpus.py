@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -261,6 +262,20 @@ def test_filters_decide_by_row(spark, small_dir):
     assert kept(corpus_pipeline.clean_of_benchmarks) == sorted((r for r in rows if not r[1] or item not in r[1]), key=str)
 
 
+@pytest.mark.parametrize("from_files", [True, False])
+def test_filters_keep_all_columns(spark, small_dir, scratch, from_files):
+    rng = random.Random(9)
+    rows = [(i, sample(rng, 50), "en", datetime(2020, 1, 1, 2, 3, 5, 123456 + i), f"own {i}", 0.1 * i) for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, seen timestamp, _row string, share double").repartition(3)
+    if from_files:
+        docs.write.parquet(f"{scratch}/docs")
+        docs = spark.read.parquet(f"{scratch}/docs")
+    want = sorted(docs.collect())
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small_dir)
+        assert kept.columns == docs.columns and sorted(kept.collect()) == want, name
+
+
 def test_unlabelled_documents_stay(spark, small_dir):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "слово", None)], "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, small_dir).collect()} == {1, 4}
