@@ -15,7 +15,7 @@ from reelframe.llm.languages import UNKNOWN, has_letter, identify, learn
 from reelframe.llm.near_duplicates import without_near_duplicates
 from reelframe.llm.packing import pack
 from reelframe.llm.repeated_passages import remove_repeated_passages
-from reelframe.llm.tables import ROW, numbered, stored, table, without
+from reelframe.llm.tables import numbered, stored, table, without
 from reelframe.llm.tokens import default_tokenizer
 
 
@@ -27,9 +27,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = learn(docs) if "lang" in docs.columns else None
     if not model or not model[0]:
         return docs.where(has_letter("text"))
-    rows = numbered(docs)
-    found = identify(rows, model, id_col=ROW)
-    return without(rows, found.where(F.col("lang_pred") == UNKNOWN).select(ROW))
+    rows, key = numbered(docs)
+    found = identify(rows, model, id_col=key)
+    return without(rows, key, found.where(F.col("lang_pred") == UNKNOWN).select(key))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,9 +40,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def unique_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that stand in more than one place; those of which nothing is left go."""
     others = [c for c in docs.columns if c != "text"]
-    row = docs.select(F.to_json(F.struct(*others)).alias("row"), "text")
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    row = docs.select(F.to_json(F.struct(*others), exact).alias("row"), "text")
     kept = remove_repeated_passages(row, id_col="row", spacing=True).where("n_removed < n_words")
-    fields = F.from_json("row", docs.select(*others).schema)
+    fields = F.from_json("row", docs.select(*others).schema, exact)
     text = kept.select(fields.alias("row"), F.col("kept").alias("text"))
     columns = {c: F.col("text") if c == "text" else F.col(f"row.{c}") for c in docs.columns}
     if "n_chars" in columns:
