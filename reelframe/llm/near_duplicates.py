@@ -101,7 +101,7 @@ def _dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[dict]:
 
 def _needed(n: np.ndarray, percent: int) -> np.ndarray:
     """How many of the smallest fingerprints that two similar sets have in common both are sure to send."""
-    return np.minimum(1 + n // 16, -(-percent * n // 100))
+    return np.minimum(1 + n // 8, -(-percent * n // 100))
 
 
 def _exchanged(docs: DataFrame, size: int, parts: int, smallest: int | None = None) -> DataFrame:
@@ -160,7 +160,7 @@ def _with_partners(docs: DataFrame, size: int, percent: int, parts: int) -> Data
         partner = -(-percent * sizes[first].astype(np.int64) // 100)
         return pa.table({"set_key": keys[common >= _needed(partner, percent)]})
 
-    return _exchanged(docs, size, parts, percent).groupBy("part").applyInArrow(count, "set_key long")
+    return _exchanged(docs, size, max(1, parts // 2), percent).groupBy("part").applyInArrow(count, "set_key long")
 
 
 def _shared_shingles(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
