@@ -163,6 +163,16 @@ def _with_partners(docs: DataFrame, size: int, percent: int, parts: int) -> Data
     return _exchanged(docs, size, max(1, parts // 2), percent).groupBy("part").applyInArrow(count, "set_key long")
 
 
+def _maybe_among(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The documents that a bitmap of at most 16 MB over the ``text_key`` of ``texts`` lets pass: all that are among them, and some others."""
+    span = 1 << min(27, max(15, (32 * texts.count()).bit_length()))
+    place = F.pmod("text_key", F.lit(span)) + 1
+    maps = texts.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(maps), F.bitmap_bucket_number(place) == F.col("bucket")).where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "bits")
+
+
 def _shared_shingles(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
     """Sets of which at least ``percent`` of the shingles are in other sets too.
 
@@ -280,7 +290,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     described = stored(_describe(docs, shingle), "shingle-sets")
     able = stored(_with_partners(docs, shingle, percent, parts), "sets-with-partners")
     texts = stored(described.join(able, "set_key").select("text_key").distinct(), "texts-with-partners")
-    compared = docs.join(texts, F.xxhash64("text") == F.col("text_key"), "left_semi")
+    # Documents that pass for want of bits cost work but change no result; an exact join would move whole texts.
+    compared = _maybe_among(docs.withColumn("text_key", F.xxhash64("text")), texts)
     roots = connected_components(_links(_shared_shingles(compared, shingle, percent, parts), percent))
     described = described.join(roots, F.col("set_key") == F.col("node"), "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_key")).alias("root"))
     least = stored(described.where("root is not null").groupBy("root").agg(F.min("id").alias("least")), "component-ids")
