@@ -1,24 +1,20 @@
-"""Frequent itemsets (Apriori) over ``(basket, item)`` pairs, level by level.
-
-Support is an absolute, inclusive count of baskets.  Items of a set are kept
-in descending order.  Level k is found from occurrence rows ``(basket,
-items)`` of the frequent (k-1)-sets: each is extended, inside its basket, by
-a frequent item smaller than its smallest item; the extensions are stored once
-and counted with a partial aggregate.  From level three on, a set grows only by a
-frequent pair that starts at its smallest item, joined on (basket, item).
-Every frequent k-set is its frequent (k-1)-prefix plus the second item of a
-frequent pair, so the search is complete, and only sets that are frequent at
-the previous level ever grow.  Each level is stored as it completes, which
-also cuts the lineage of the next level.
+"""Frequent itemsets over ``(basket, item)`` pairs, from prefix trees sharded by item.
+
+Support is an absolute, inclusive count of baskets.  Items of a set are kept in
+descending order.  Baskets shrink to their frequent items and are sent to the shards of
+these items, each of which grows its sets from a compact tree of shared prefixes
+(Spark's FP-growth), so no pair of items inside a basket is ever stored.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.sources.sinks import save_table
 
+
 def frequent_items(baskets: DataFrame, basket: str, item: str, min_support: int) -> DataFrame:
     """Level one: ``(items, support)`` for items in at least ``min_support`` baskets."""
     pairs = baskets.select(F.col(basket).alias("basket"), F.col(item).cast("bigint").alias("item")).distinct()
@@ -36,53 +32,26 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every itemset contained in at least ``min_support`` baskets: ``level, items, support``.
 
-    Levels are written to ``out_dir/levels/k`` as they complete; the search
-    stops at the first empty level or at ``max_level``.  Empty input gives an
-    empty result.
+    The sets of each size k are written to ``out_dir/levels/level=k``, up to
+    ``max_level``.  Empty input gives an empty result.
     """
     spark = baskets.sparkSession
     pairs = baskets.select(F.col(basket).alias("basket"), F.col(item).cast("bigint").alias("item")).distinct()
-    level_sets = frequent_items(pairs, "basket", "item", min_support).withColumn("level", F.lit(1))
-    level_sets = save_table(level_sets, f"{out_dir}/levels/1")
-    # Occurrences of frequent single items: the building blocks of every extension.
-    singles = save_table(
-        pairs.join(level_sets.select(F.col("items")[0].alias("item")), "item", "left_semi"), f"{out_dir}/occurrences/1"
-    )
-    occurrences = singles.select("basket", F.array("item").alias("items"))
-    pair_steps = None
-    level = 1
-    while not level_sets.isEmpty() and (max_level is None or level < max_level):
-        level += 1
-        if pair_steps is None:
-            # Level two: pairs of frequent items inside a basket.
-            extended = occurrences.join(singles, "basket").where(F.col("item") < F.element_at("items", -1)).select(
-                "basket", F.concat("items", F.array("item")).alias("items")
-            )
-        else:
-            # Level three on: extend by a frequent pair that starts at the set's smallest item.
-            # Every frequent set ends in a frequent pair, so nothing is missed, and the join on
-            # (basket, item) spreads a large basket over many keys.
-            tails = occurrences.withColumn("_last", F.element_at("items", -1))
-            extended = tails.join(pair_steps, ["basket", "_last"]).select(
-                "basket", F.concat("items", F.array("_next")).alias("items")
-            )
-        extended = save_table(extended, f"{out_dir}/extended/{level}")
-        counted = extended.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
-        kept = counted.where(F.col("support") >= min_support).withColumn("level", F.lit(level))
-        level_sets = save_table(kept, f"{out_dir}/levels/{level}")
-        if level == max_level:
-            break
-        occurrences = save_table(
-            extended.join(level_sets.select("items"), "items", "left_semi"), f"{out_dir}/occurrences/{level}"
-        )
-        if level == 2:
-            pair_steps = occurrences.select(
-                "basket", F.col("items")[0].alias("_last"), F.col("items")[1].alias("_next")
-            )
-    stored = spark.read.schema("items array<bigint>, support bigint, level int").parquet(
-        *[f"{out_dir}/levels/{k}" for k in range(1, level + 1)]
-    )
-    return stored.select(F.col("level").cast("int").alias("level"), "items", F.col("support").cast("bigint").alias("support"))
+    singles = save_table(frequent_items(pairs, "basket", "item", min_support), f"{out_dir}/items")
+    if max_level == 1:
+        found = singles
+    else:
+        kept = pairs.join(singles.select(F.col("items")[0].alias("item")), "item", "left_semi")
+        shared = save_table(kept.groupBy("basket").agg(F.collect_list("item").alias("items")), f"{out_dir}/baskets")
+        count = shared.count()
+        # The miner takes a share of the baskets and rounds it up to a count.
+        share = max(0.0, min(1.0, (min_support - 0.5) / max(count, 1)))
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        sets = FPGrowth(itemsCol="items", minSupport=share, numPartitions=parts).fit(shared).freqItemsets if count >= min_support else singles.withColumn("freq", F.col("support"))
+        found = sets.select(F.sort_array("items", asc=False).alias("items"), F.col("freq").alias("support"))
+    levels = found.withColumn("level", F.size("items")).where(F.lit(True) if max_level is None else F.col("level") <= max_level)
+    levels.hint("rebalance", F.col("level")).write.mode("errorifexists").partitionBy("level").parquet(f"{out_dir}/levels")
+    return spark.read.schema("items array<bigint>, support bigint, level int").parquet(f"{out_dir}/levels").select("level", "items", "support")
 
 
 def level_columns(itemsets: DataFrame, level: int, prefix: str = "actor") -> DataFrame:
