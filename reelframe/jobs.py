@@ -20,7 +20,7 @@ from reelframe.operators import dependencies as fd
 from reelframe.operators import distances
 from reelframe.operators import itemsets as fi
 from reelframe.operators import kmeans as km
-from reelframe.plans import analytics, catalogue, credits, documents, linkage, mining, refresh, views
+from reelframe.plans import analytics, catalogue, credits, documents, linkage, lookups, mining, refresh, views
 from reelframe.plans.catalogue import Catalogue, row_counts
 from reelframe.session import concurrently, run_dir, shared_dir
 from reelframe.sources.readers import (
@@ -199,6 +199,11 @@ def write_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.write_lookup_layout(cat.members, documents.title_documents(cat), run_dir(spark, "lookup"))
 
 
+def catalogue_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles, members and roles found by each indexed column, from tables laid out for such lookups."""
+    return lookups.lookup_report(lookups.store_lookup_tables(_cat(spark, data_dir), run_dir(spark, "lookups")))
+
+
 def doc_actors_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.doc_actors_by_prefix(*_docs(spark, data_dir, F.col("primaryName").rlike("^Phi*")), pattern="^Phi*")
 

@@ -6,6 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.operators.ordering import interleaved
+
+ROW_GROUP_BYTES = 16 << 20
+
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> DataFrame:
     """Store a query as a Parquet table and return it read back.
@@ -82,3 +86,20 @@ def write_for_lookup(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_clustered(df: DataFrame, path: str, near: list[str], find: list[str], rows_per_file: int = 2_000_000) -> None:
+    """Lay a table out for lookups by any of several columns.
+
+    Rows with near values in the ``near`` columns go to the same files and row groups, so
+    the minimum and maximum that Parquet keeps of each let a range or an equality skip most
+    of them.  Columns in ``find`` get Bloom filters, by which an equality skips row groups
+    wherever the value would lie in their range.
+    """
+    files = max(1, -(-df.count() // rows_per_file))
+    key = F.col(near[0]) if len(near) == 1 else interleaved(df, near)
+    rows = df.withColumn("_place", key).repartitionByRange(files, "_place", *near).sortWithinPartitions("_place", *near).drop("_place")
+    writer = rows.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES)
+    for column in find:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option(f"parquet.bloom.filter.expected.ndv#{column}", rows_per_file)
+    writer.parquet(path)
