@@ -22,6 +22,7 @@ from reelframe.operators import itemsets as fi
 from reelframe.operators import kmeans as km
 from reelframe.plans import analytics, catalogue, credits, documents, linkage, lookups, mining, refresh, views
 from reelframe.plans.catalogue import Catalogue, row_counts
+from reelframe.plans.view_upkeep import MaintainedViews
 from reelframe.session import concurrently, run_dir, shared_dir
 from reelframe.sources.readers import (
     read_credit_batches,
@@ -123,6 +124,13 @@ def refresh_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return row_counts(refresh.refresh_catalogue(spark, dumps, updates, out_dir or run_dir(spark, "catalogue")))
 
 
+def maintain_global_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the five source views current through all deliveries; give the same ``out_dir`` again to add further ones."""
+    kept = MaintainedViews(spark, out_dir or run_dir(spark, "maintained-views"), read_dumps(spark, data_dir))
+    kept.apply(read_updates(spark, data_dir))
+    return kept.report()
+
+
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the later deliveries add to, remove from and change in each catalogue table."""
     out, dumps = run_dir(spark, "changes"), read_dumps(spark, data_dir)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from itertools import combinations
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -47,7 +49,9 @@ def test_changes_between_versions(spark, small_dir):
 
 def test_stored_answers_follow_the_dumps(spark, small_dir, scratch):
     data = f"{scratch}/data"
-    shutil.copytree(small_dir, data)
+    os.mkdir(data)
+    for path in Path(small_dir).glob("*.parquet"):
+        shutil.copyfile(path, f"{data}/{path.name}")  # not the read-only mode of the originals
 
     def live() -> list:
         prolific = [("prolific", *r) for r in jobs.global_prolific_actors(spark, data).collect()]
