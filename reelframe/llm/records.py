@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelframe.llm.files import filesystem, new_file
+from reelframe.llm.files import TASK_BYTES, filesystem, new_file, spread
 from reelframe.llm.spans import text_slices
 from reelframe.llm.tables import stored, table
 from reelframe.llm.tokens import default_tokenizer, encoder, with_end
@@ -116,10 +116,10 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int
     return stored(docs.mapInArrow(run, "path string, part long, width long, n_docs long, n_tokens long"), "record-files")
 
 
-def read_records(files: DataFrame) -> DataFrame:
+def read_records(files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Read record files back: document id, ``start`` (token ids of all documents before it) and ``ids_crc32``, ``n_tokens``."""
     before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))  # one small row per file
-    todo = files.select("path", "width", F.coalesce(before, F.lit(0)).alias("start")).repartition("path")
+    todo = spread(files.select("path", "width", F.coalesce(before, F.lit(0)).alias("start")), files, F.col("n_tokens") * F.col("width"), task_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

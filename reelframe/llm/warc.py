@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm.files import filesystem, new_file
+from reelframe.llm.files import TASK_BYTES, filesystem, new_file, spread
 from reelframe.llm.tables import stored, table
 from reelframe.session import run_dir
 
@@ -136,7 +136,7 @@ def _entries(stretches: DataFrame, jumps: DataFrame) -> DataFrame:
         jumps = stored(jumps.join(ahead, ["path", "next"]).select("path", "at", F.col("after").alias("next")), "record-jumps")
 
 
-def read_archives(archives: DataFrame, stretch: int = STRETCH) -> DataFrame:
+def read_archives(archives: DataFrame, stretch: int = STRETCH, task_bytes: int = TASK_BYTES) -> DataFrame:
     """All records of the archives: page_id, url, payload, payload_bytes, payload_digest, record_type and refers_to.
 
     Ids are text.  White space and control characters of an address are percent-encoded.
@@ -145,9 +145,9 @@ def read_archives(archives: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(stretch).cast("long")))
     stretches = archives.select("path", "size", starts.alias("start")).select("path", "start", F.least("size", F.col("start") + stretch).alias("end"))
-    stretches = stored(stretches.repartition("path", "start"), "stretches")
+    stretches = stored(spread(stretches, archives, F.col("size"), task_bytes), "stretches")
     entries = _entries(stretches, _candidates(stretches)).withColumn("start", F.floor(F.col("at") / stretch) * stretch)
-    todo = stretches.join(entries, ["path", "start"]).select("path", "at", "end").repartition("path", "at")
+    todo = spread(stretches.join(entries, ["path", "start"]).select("path", "at", "end"), archives, F.col("size"), task_bytes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

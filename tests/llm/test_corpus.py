@@ -10,6 +10,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -196,6 +197,20 @@ def test_pages_are_restored_from_archives(spark):
         assert all(r["own"] in (None, r["payload_digest"]) for r in found.values())
 
 
+def test_files_are_read_in_tasks_by_size(spark):
+    """The rows are made up: 60 different pages of 2 kB, which one task writes."""
+    rows = spark.createDataFrame([(i, None, f"{i} " * 700) for i in range(60)], "id long, url string, text string").coalesce(1)
+    archives = warc.write_archives(rows, run_dir(spark, "warc"), "id", "url", "text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several record files
+    try:
+        files = records.write_records(rows, run_dir(spark, "records"), default_tokenizer(), id_col="id")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for found in (warc.read_archives(archives, stretch=9000, task_bytes=20_000), records.read_records(files, task_bytes=20_000)):
+        tasks = found.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+        assert sum(t["count"] for t in tasks) == 60 and len(tasks) > 1
+
+
 def test_main_text_of_pages(spark):
     shared = "<div>Welcome to the common heading of every page on this small host</div>"
     html = ["<body class='has-sidebar'><nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<br>three<p>four<div class='ad'>buy</div></article><footer>f</footer>", f"{shared}<div>Only here stands this text</div>", f"{shared}<p>Another one</p>", None]
