@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.spans import text_slices
 from reelframe.llm.tables import table
-from reelframe.llm.tokens import default_tokenizer, encoder, with_end
+from reelframe.llm.tokens import ENCODED_BYTES, default_tokenizer, encoder, with_end
 
 LENGTH = 2048
 END_ID = 1
@@ -110,7 +110,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int
         for batch in batches:
             types[0] = batch.column(0).type
             keys = batch.column(0).to_pylist()
-            for rows_at, data, offsets in text_slices(pa.array(range(len(keys))), batch.column(1)):
+            for rows_at, data, offsets in text_slices(pa.array(range(len(keys))), batch.column(1), ENCODED_BYTES):
                 ids, bounds = with_end(*encode(data, offsets), end_id)
                 yield rows(w for i, row in enumerate(rows_at) for w in packer.add(keys[row], ids[bounds[i] : bounds[i + 1]].copy()))
         if types[0] is not None:

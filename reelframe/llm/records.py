@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelframe.llm.files import TASK_BYTES, filesystem, new_file, spread
 from reelframe.llm.spans import text_slices
 from reelframe.llm.tables import stored, table
-from reelframe.llm.tokens import default_tokenizer, encoder, with_end
+from reelframe.llm.tokens import ENCODED_BYTES, default_tokenizer, encoder, with_end
 from reelframe.session import run_dir
 
 END_ID = 0
@@ -97,7 +97,7 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int
                 system, name = filesystem(path)
                 out = system.open_output_stream(name)
             keys = batch.column(0).to_pylist()
-            for rows, data, bounds in text_slices(pa.array(range(len(keys))), batch.column(1)):
+            for rows, data, bounds in text_slices(pa.array(range(len(keys))), batch.column(1), ENCODED_BYTES):
                 ids, bounds = with_end(*encode(data, bounds), end_id)
                 narrow = ids.astype(f"<u{width}")
                 for i, row in enumerate(rows):

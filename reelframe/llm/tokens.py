@@ -18,6 +18,7 @@ import pyarrow as pa
 from reelframe.llm.spans import BYTE_VALUE, ragged, span_hashes
 
 KNOWN_PIECES = 500_000
+ENCODED_BYTES = 1 << 20  # text to encode at a time, as each call looks through all known pieces
 PIECES_PER_STRING = 200
 
 
