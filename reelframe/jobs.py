@@ -212,6 +212,11 @@ def catalogue_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_report(lookups.store_lookup_tables(_cat(spark, data_dir), run_dir(spark, "lookups")))
 
 
+def titles_without_living_makers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles whose directors and writers have all died, for checking how long rights still run."""
+    return documents.titles_without_living_makers(*_docs(spark, data_dir))
+
+
 def doc_actors_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.doc_actors_by_prefix(*_docs(spark, data_dir, F.col("primaryName").rlike("^Phi*")), pattern="^Phi*")
 

@@ -202,6 +202,25 @@ def doc_long_run_producers(docs: DataFrame, members: DataFrame, runtime: int = 1
     return pairs.groupBy("name").agg(F.count(F.lit(1)).alias("titles"))
 
 
+def titles_without_living_makers(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Titles whose directors and writers have all died, with these makers and the year the last of them died.
+
+    A maker without a known year of death counts as living.  Rights in a title often run
+    for a number of years from the last of these deaths.
+    """
+    def ids(array: str):
+        return F.coalesce(array, F.array().cast("array<bigint>"))
+
+    made = docs.select("_id", "title", "startyear", F.explode(F.array_union(ids("directors"), ids("writers"))).alias("maker"))
+    dead = members.where(F.col("deathYear").isNotNull()).select(F.col("_id").alias("maker"), F.struct("_id", "name", "deathYear").alias("member"))
+    per_title = made.join(dead, "maker", "left").groupBy("_id", "title", "startyear").agg(
+        F.count_if(F.col("member").isNull()).alias("living"),
+        F.array_sort(F.collect_list("member")).alias("makers"),
+        F.max("member.deathYear").alias("last_death"),
+    )
+    return per_title.where("living = 0").drop("living")
+
+
 def doc_director_actor_titles(
     docs: DataFrame,
     members: DataFrame,

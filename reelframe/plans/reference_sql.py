@@ -688,7 +688,16 @@ JOIN (SELECT member_id, replace(name, '"', '''') AS name FROM members) a ON a.me
 WHERE t.title_id IN (SELECT title_id FROM genre_pairs WHERE genre = 'Sci-Fi')
 """
 
+NESTED_TITLES_WITHOUT_LIVING_MAKERS = "WITH " + DOCUMENT_CTES + """,
+makers AS (SELECT DISTINCT title_id, person_id FROM title_roles WHERE role IN ('director', 'writer'))
+SELECT d._id, d.title, d.startyear,
+       list({'_id': m._id, 'name': m.name, 'deathYear': m.deathYear} ORDER BY m._id) AS makers, max(m.deathYear) AS last_death
+FROM docs d JOIN makers k ON k.title_id = d._id JOIN member_docs m ON m._id = k.person_id
+GROUP BY d._id, d.title, d.startyear HAVING count(*) = count(m.deathYear)
+"""
+
 NESTED_BY_QUERY = {
+    "titles_without_living_makers": NESTED_TITLES_WITHOUT_LIVING_MAKERS,
     "movie_titles": NESTED_MOVIE_TITLES,
     "title_documents": NESTED_TITLE_DOCUMENTS,
     "cluster_population": NESTED_CLUSTER_POPULATION,
