@@ -3,16 +3,20 @@
 Points stay on the executors.  Only centroids (k small vectors per run) come
 to the driver: each iteration is one distributed assignment plus one
 aggregate of per-cluster sums, and the new centroids go back into the plan as
-literals (one run) or as a small broadcast table keyed by run (many runs,
-bounded by the number of runs times k).  Ties between equally near centroids
+literals (one run) or with the tasks, which compare whole batches of points with
+them (many runs, bounded by the number of runs times k).  Ties between equally near centroids
 go to the lowest centroid id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,12 +58,9 @@ def centroid_literal(centroids: Centroids) -> Column:
     )
 
 
-def nearest(point: Column, centroids: Column, tie: float = 0.0) -> Column:
-    """Id of the nearest centroid; of those at most ``tie`` further (in squared distance) the lowest id."""
-    scored = F.transform(centroids, lambda c: F.struct(squared_distance(point, c["v"]).alias("d"), c["id"].alias("id")))
-    if not tie:
-        return F.array_min(scored)["id"]
-    return F.array_min(F.transform(F.filter(scored, lambda s: s["d"] <= F.array_min(scored)["d"] + tie), lambda s: s["id"]))
+def nearest(point: Column, centroids: Column) -> Column:
+    """Id of the nearest centroid."""
+    return F.array_min(F.transform(centroids, lambda c: F.struct(squared_distance(point, c["v"]).alias("d"), c["id"].alias("id"))))["id"]
 
 
 def kmeans_init(points: DataFrame, key: str, vec: str, k: int, seed: int) -> Centroids:
@@ -72,11 +73,8 @@ def kmeans_assign(points: DataFrame, vec: str, centroids: Centroids, out: str =
     return points.withColumn(out, nearest(F.col(vec), centroid_literal(centroids)))
 
 
-def _cluster_means(assigned: DataFrame, vec: str, dims: int, keys: list[str], weight: Column | None = None) -> DataFrame:
-    weight = F.lit(1) if weight is None else weight
-    return assigned.groupBy(*keys).agg(
-        F.sum(weight).alias("points"), *[(F.sum(F.col(vec)[i] * weight) / F.sum(weight)).alias(f"m{i}") for i in range(dims)]
-    )
+def _cluster_means(assigned: DataFrame, vec: str, dims: int, keys: list[str]) -> DataFrame:
+    return assigned.groupBy(*keys).agg(F.count(F.lit(1)).alias("points"), *[F.avg(F.col(vec)[i]).alias(f"m{i}") for i in range(dims)])
 
 
 def kmeans_update(assigned: DataFrame, vec: str, centroids: Centroids, cluster: str = "cluster") -> tuple[Centroids, dict[int, int]]:
@@ -139,35 +137,36 @@ def kmeans_sse(points: DataFrame, vec: str, fit: Fit) -> DataFrame:
 # Many runs at once
 # ---------------------------------------------------------------------------
 
-_RUN_STATE = T.StructType(
-    [
-        T.StructField("group", T.StringType()),
-        T.StructField("k", T.IntegerType()),
-        T.StructField(
-            "cents",
-            T.ArrayType(T.StructType([T.StructField("id", T.IntegerType()), T.StructField("v", T.ArrayType(T.DoubleType()))])),
-        ),
-        T.StructField(
-            "finals",
-            T.ArrayType(T.StructType([T.StructField("id", T.IntegerType()), T.StructField("v", T.ArrayType(T.DoubleType()))])),
-        ),
-    ]
-)
-
-
-def _state_frame(spark: SparkSession, runs: dict[tuple[str, int], Centroids], finals: dict[tuple[str, int], Centroids] | None = None) -> DataFrame:
-    rows = []
+Runs = dict[tuple[str, int], Centroids]
+
+
+def _squared_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """One row per vector, one column per centroid."""
+    total = np.zeros((len(vectors), len(centroids)))
+    for i in range(vectors.shape[1]):
+        total += (vectors[:, i, None] - centroids[None, :, i]) ** 2
+    return total
+
+
+def _assigned(batches: Iterable[pa.RecordBatch], runs: Runs, tie: float) -> Iterator[tuple]:
+    """For each batch and run: the batch, the run, the rows of its group, their vectors, and the place of each one's centroid.
+
+    A batch starts with the group and the vector.  Centroids are in ascending order of their
+    ids, so the first of those that tie has the lowest.
+    """
+    of_group: dict[str, list[tuple[int, np.ndarray]]] = {}
     for (group, k), cents in runs.items():
-        fin = (finals or runs)[(group, k)]
-        rows.append(
-            (
-                group,
-                int(k),
-                [(int(c), [float(x) for x in v]) for c, v in sorted(cents.items())],
-                [(int(c), [float(x) for x in v]) for c, v in sorted(fin.items())],
-            )
-        )
-    return spark.createDataFrame(rows, _RUN_STATE)
+        if cents:
+            of_group.setdefault(group, []).append((k, np.array([cents[c] for c in sorted(cents)], dtype=float)))
+    for batch in batches:
+        for group, fits in of_group.items():
+            rows = np.flatnonzero(pc.fill_null(pc.equal(batch.column(0), group), False).to_numpy(zero_copy_only=False))
+            if not len(rows):
+                continue
+            vectors = batch.column(1).take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+            for k, cents in fits:
+                far = _squared_distances(vectors, cents)
+                yield batch, (group, k), rows, vectors, (far <= far.min(axis=1, keepdims=True) + tie).argmax(axis=1)
 
 
 def kmeans_init_many(points: DataFrame, group: str, key: str, vec: str, ks: list[int], seed: int) -> dict[tuple[str, int], Centroids]:
@@ -198,27 +197,35 @@ def kmeans_fit_many(
 
     Equal points count as one with a weight, so a pass reads distinct points only.
 
-    The run table (run key and centroid array) is broadcast; its size is the
-    number of runs times k vectors, fixed by the parameters, not the data.
+    Each task sums up its points per centroid.  The centroids go to the tasks; their
+    size is the number of runs times k vectors, fixed by the parameters, not the data.
     """
-    spark = points.sparkSession
-    points = points.groupBy(group, vec).agg(F.count(F.lit(1)).alias("_weight")).cache()
+    # The distinct points may be few bytes, but each pass compares them with every centroid of their group.
+    points = points.groupBy(group, vec).agg(F.count(F.lit(1)).alias("_weight")).repartition(points.sparkSession.sparkContext.defaultParallelism).cache()
     vectors = [v for cents in start.values() for v in cents.values()]
     dims = len(vectors[0]) if vectors else 0
     active = {run: dict(c) for run, c in start.items() if c}
     fits = {run: Fit(dict(c), dict(c)) for run, c in start.items()}
+    sums = ", ".join(f"s{i} double" for i in range(dims))
     for it in range(1, max_iter + 1):
         if not active:
             break
-        state = _state_frame(spark, active)
-        joined = points.join(F.broadcast(state.select("group", "k", "cents")), points[group] == state["group"])
-        assigned = joined.select("group", "k", nearest(F.col(vec), F.col("cents"), tie).alias("cluster"), F.col(vec), "_weight")
-        rows = _cluster_means(assigned, vec, dims, ["group", "k", "cluster"], F.col("_weight")).collect()
+
+        def summed(batches: Iterable[pa.RecordBatch], runs: Runs = active) -> Iterator[pa.RecordBatch]:
+            for batch, (name, k), rows, found, place in _assigned(batches, runs, tie):
+                ids, weight = sorted(runs[(name, k)]), batch.column(2).to_numpy()[rows]
+                n = np.bincount(place, weight, len(ids))
+                totals = [np.bincount(place, found[:, i] * weight, len(ids)) for i in range(dims)]
+                columns = [pa.array([name] * len(ids)), pa.array([k] * len(ids), pa.int32()), pa.array(ids, pa.int32()), pa.array(n.astype("int64"))]
+                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, totals)], names=["group", "k", "cluster", "points", *[f"s{i}" for i in range(dims)]])
+
+        parts = points.select(group, vec, "_weight").mapInArrow(summed, f"group string, k int, cluster int, points bigint, {sums}")
+        rows = parts.groupBy("group", "k", "cluster").agg(F.sum("points").alias("points"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)]).where("points > 0").collect()
         moved = {run: dict(c) for run, c in active.items()}
         counts = {run: {cid: 0 for cid in c} for run, c in active.items()}
         for r in rows:
             run = (r["group"], int(r["k"]))
-            moved[run][int(r["cluster"])] = [float(r[f"m{i}"]) for i in range(dims)]
+            moved[run][int(r["cluster"])] = [float(r[f"s{i}"]) / r["points"] for i in range(dims)]
             counts[run][int(r["cluster"])] = int(r["points"])
         still = {}
         for run, cents in active.items():
@@ -232,9 +239,17 @@ def kmeans_fit_many(
 
 def kmeans_final_assignment(points: DataFrame, group: str, key: str, vec: str, fits: dict[tuple[str, int], Fit], tie: float = 0.0) -> DataFrame:
     """Each point's cluster in its run's last iteration and its squared distance to that final centroid."""
-    spark = points.sparkSession
-    state = _state_frame(spark, {r: f.assigned_with for r, f in fits.items()}, {r: f.centroids for r, f in fits.items()})
-    joined = points.join(F.broadcast(state), points[group] == state["group"])
-    assigned = joined.select("group", "k", key, F.col(vec), "finals", nearest(F.col(vec), F.col("cents"), tie).alias("cluster"))
-    own = F.filter(F.col("finals"), lambda c: c["id"] == F.col("cluster"))[0]["v"]
-    return assigned.select("group", "k", key, "cluster", squared_distance(F.col(vec), own).alias("sq"))
+    used, finals = {run: f.assigned_with for run, f in fits.items()}, {run: f.centroids for run, f in fits.items()}
+    schema = T.StructType([T.StructField("group", T.StringType()), T.StructField("k", T.IntegerType()), points.schema[key], T.StructField("cluster", T.IntegerType()), T.StructField("sq", T.DoubleType())])
+
+    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, run, rows, vectors, place in _assigned(batches, used, tie):
+            ids = sorted(finals[run])
+            own = np.array([finals[run][c] for c in ids], dtype=float)[place]
+            far = np.zeros(len(rows))
+            for i in range(vectors.shape[1]):
+                far += (vectors[:, i] - own[:, i]) ** 2
+            group_k = [pa.array([run[0]] * len(rows)), pa.array(np.full(len(rows), run[1], "int32"))]
+            yield pa.RecordBatch.from_arrays([*group_k, batch.column(2).take(pa.array(rows)), pa.array(np.array(ids, "int32")[place]), pa.array(far)], names=schema.names)
+
+    return points.select(group, vec, key).mapInArrow(placed, schema)

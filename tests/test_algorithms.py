@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -84,6 +85,18 @@ def test_many_runs_at_once_match_single_fits(spark):
     assert sse[("A", 50)] == pytest.approx(0.0, abs=1e-12)
 
 
+def test_tied_centroids_cost_no_more_than_one_comparison_each(spark):
+    rng = np.random.default_rng(3)
+    pts = rng.random((4000, 2))
+    points = spark.createDataFrame([("A", i, v) for i, v in enumerate(pts.tolist())], "genre string, title_id long, kmeansnorm array<double>")
+    cents = np.repeat(pts[:200], 2, axis=0)  # every centroid twice, so that each nearest one ties
+    began = time.monotonic()
+    fit = km.kmeans_fit_many(points, "genre", "kmeansnorm", {("A", 400): dict(enumerate(cents.tolist(), 1))}, max_iter=1, tie=1e-9)[("A", 400)]
+    assert time.monotonic() - began < 30
+    near = ((pts[:, None] - pts[None, :200]) ** 2).sum(axis=2).argmin(axis=1)
+    assert fit.counts == {c: int((near == c // 2).sum()) if c % 2 else 0 for c in range(1, 401)}
+
+
 def test_seeded_init_is_reproducible(spark):
     points = _points(spark, [(i / 10, (i * 7 % 10) / 10) for i in range(30)])
     a = km.kmeans_init(points, "title_id", "kmeansnorm", 4, seed=1)
