@@ -215,6 +215,17 @@ def test_holds_minimal_and_explain(fd_table):
         assert r["implied_by"] == [first]
 
 
+def test_few_left_sides_are_grouped_over_all_rows(spark, monkeypatch):
+    rng = random.Random(4)
+    cols = ["key", *"abcdefg"]
+    rows = [(i, *[rng.randint(0, 2) for _ in "abcdefg"]) for i in range(20000)]
+    grouped, test = [], fd.test_dependencies
+    monkeypatch.setattr(fd, "test_dependencies", lambda df, cols, candidates, nulls: grouped.extend(x for x, rhs in candidates.items() if rhs) or test(df, cols, candidates, nulls))
+    found = fd.candidate_keys(spark.createDataFrame(rows, ", ".join(f"{c} int" for c in cols)), cols).collect()
+    assert [r["key_columns"] for r in found] == [["key"]]
+    assert len(grouped) <= 10  # of 254
+
+
 def test_null_is_a_value_only_in_value_mode(spark):
     df = spark.createDataFrame([(1, "x"), (1, None)], "a int, b string")
     assert fd.fd_discover_all(df, ["a", "b"], nulls="ignore").where("rhs = 'b'").count() == 1
