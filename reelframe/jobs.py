@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelframe.functions.columns import title_id
 from reelframe.operators import dependencies as fd
 from reelframe.operators import distances
 from reelframe.operators import itemsets as fi
@@ -563,9 +564,14 @@ def lattice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- clustering --------------------------------------------------------------
 
 
-def _population(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    docs, _ = _docs(spark, data_dir)
-    return save_table(documents.cluster_population(docs), f"{out}/population")
+def _population(spark: SparkSession, data_dir: str, out: str, min_votes: int = 10000) -> DataFrame:
+    raw = read_dumps(spark, data_dir)
+    # Only titles with the votes get a document; those without a number in their id stay together.
+    number = F.coalesce(title_id("tconst"), F.lit(-1)).alias("_title")
+    voted = raw["title_ratings"].where(F.col("numVotes") > min_votes).select(number)
+    basics = raw["title_basics"].withColumn("_title", number).join(voted, "_title", "left_semi").drop("_title")
+    docs = documents.title_documents(Catalogue({**raw, "title_basics": basics}))
+    return save_table(documents.cluster_population(docs, min_votes), f"{out}/population")
 
 
 def cluster_population(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ import io
 import pytest
 
 from reelframe import jobs
+from reelframe.plans import documents
+from reelframe.sources.schemas import DUMPS
 
 JOBS = [
     "movie_crew", "catalogue_title_roles", "catalogue_cast_roles", "title_documents", "doc_actors_by_prefix",
@@ -65,3 +67,18 @@ def test_unread_rating_join_is_dropped(spark, small_dir):
     for name in ("rel_long_run_producers", "doc_long_run_producers", "movies_in_genre"):
         assert "title_ratings" not in plan_of(getattr(jobs, name)(spark, small_dir)), name
     assert "title_ratings" in plan_of(jobs.feature_movies(spark, small_dir))
+
+
+def test_only_titles_with_enough_votes_get_a_document_for_clustering(spark, scratch, monkeypatch):
+    rows = {
+        "title_basics": [(t, "movie", t, t, 0, 2000, None, 90, "Action") for t in ("tt1", "tt2", "tt3", "odd")],
+        "title_ratings": [("tt1", 7.0, 10001), ("tt2", 7.0, 10000), ("odd", 6.0, 20000)],
+        "name_basics": [],
+        "title_principals": [],
+    }
+    for name, schema in DUMPS.items():
+        spark.createDataFrame(rows[name], schema).write.parquet(f"{scratch}/{name}.parquet")
+    seen, build = [], documents.title_documents
+    monkeypatch.setattr(documents, "title_documents", lambda cat: seen.append(cat.titles.count()) or build(cat))
+    assert {r["title_id"] for r in jobs.cluster_population(spark, scratch).collect()} == {1, None}
+    assert seen == [2]
