@@ -226,6 +226,16 @@ def test_few_left_sides_are_grouped_over_all_rows(spark, monkeypatch):
     assert len(grouped) <= 10  # of 254
 
 
+def test_known_dependencies_spare_tests(spark, monkeypatch):
+    """Columns that determine each other are not each tried with every other column."""
+    grouped, test = [], fd.test_dependencies
+    monkeypatch.setattr(fd, "test_dependencies", lambda df, cols, candidates, nulls: grouped.extend(candidates) or test(df, cols, candidates, nulls))
+    rows = [(i // 6, f"x{i // 6}", i // 6 + 50, i % 6, f"y{i % 6}", i) for i in range(36)]
+    found = fd.candidate_keys(spark.createDataFrame(rows, "a int, a2 string, a3 int, b int, b2 string, c int"), ["a", "a2", "a3", "b", "b2", "c"])
+    assert {tuple(r[0]) for r in found.collect()} == {("c",)} | {(x, y) for x in ("a", "a2", "a3") for y in ("b", "b2")}
+    assert len([lhs for lhs in grouped if len(lhs) == 2]) == 1
+
+
 def test_null_is_a_value_only_in_value_mode(spark):
     df = spark.createDataFrame([(1, "x"), (1, None)], "a int, b string")
     assert fd.fd_discover_all(df, ["a", "b"], nulls="ignore").where("rhs = 'b'").count() == 1
