@@ -136,7 +136,10 @@ def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the later deliveries add to, remove from and change in each catalogue table."""
     out, dumps = run_dir(spark, "changes"), read_dumps(spark, data_dir)
     earlier = Catalogue(dumps).materialize(f"{out}/earlier")
-    later = Catalogue(refresh.updated_dumps(dumps, read_updates(spark, data_dir))).materialize(f"{out}/later")
+    # Many tables are built from each dump: store it once, with the columns that they read.
+    updated = refresh.updated_dumps({name: df.drop("job", "primaryProfession", "knownForTitles") for name, df in dumps.items()}, read_updates(spark, data_dir))
+    stored = concurrently({name: (lambda name=name: save_table(updated[name], f"{out}/dumps/{name}")) for name in updated})
+    later = Catalogue(stored).materialize(f"{out}/later")
     return refresh.catalogue_changes(earlier, later)
 
 

@@ -47,6 +47,14 @@ def test_changes_between_versions(spark, small_dir):
         assert there[name]["changed"] == sum(old[i] != new[i] for i in old.keys() & new.keys()) > 0
 
 
+def test_updated_dumps_are_worked_out_once(spark, small_dir, monkeypatch):
+    """Each table of the later version starts from stored rows, not from applying the deliveries again."""
+    given = []
+    monkeypatch.setattr(jobs, "Catalogue", lambda dumps: given.append(dumps) or Catalogue(dumps))
+    assert jobs.catalogue_changes(spark, small_dir).count() == 10
+    assert not [name for name, df in given[-1].items() if "Join" in df._jdf.queryExecution().analyzed().toString()]
+
+
 def test_stored_answers_follow_the_dumps(spark, small_dir, scratch):
     data = f"{scratch}/data"
     os.mkdir(data)
