@@ -226,6 +226,16 @@ def test_few_left_sides_are_grouped_over_all_rows(spark, monkeypatch):
     assert len(grouped) <= 10  # of 254
 
 
+def test_discovery_chains_dependencies_where_null_is_a_value(spark, monkeypatch):
+    grouped, test = [], fd.test_dependencies
+    monkeypatch.setattr(fd, "test_dependencies", lambda df, cols, candidates, nulls: grouped.extend(candidates) or test(df, cols, candidates, nulls))
+    rows = [(None if i < 6 else i // 6, i // 6 + 50, i % 6, f"y{i % 6}", i) for i in range(36)]
+    found = fd.fd_discover_all(spark.createDataFrame(rows, "a int, a2 int, b int, b2 string, c int"), ["a", "a2", "b", "b2", "c"], nulls="value")
+    pairs = {(x, y) for x in ("a", "a2") for y in ("b", "b2")}
+    assert {tuple(r["lhs"]) for r in found.where("rhs = 'c' and size(lhs) = 2").collect()} == pairs
+    assert len([lhs for lhs in grouped if len(lhs) == 2]) == 1
+
+
 def test_known_dependencies_spare_tests(spark, monkeypatch):
     """Columns that determine each other are not each tried with every other column."""
     grouped, test = [], fd.test_dependencies
