@@ -432,11 +432,10 @@ def count_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich by exact title from the stored cleaned feed; store the updated collection."""
-    docs, _ = _docs(spark, data_dir)
     cleaned = _read_cleaned(spark, _cleaned_feed_path(spark, data_dir))
-    updated = linkage.enrich_by_title_documents(docs, cleaned)
+    updated = documents.title_documents(_cat(spark, data_dir), enrich=lambda titles: linkage.enrich_by_title_documents(titles, cleaned))
     path = f"{run_dir(spark, 'enriched_by_title')}/movies"
-    write_json_lines(updated, path)
+    write_json_lines(updated, path, compression="gzip")
     stored = spark.read.schema(updated.schema).json(path)
     return stored.select("_id", *linkage.TITLE_MATCH_FIELDS)
 

@@ -8,6 +8,8 @@ another; a query that reads only some arrays computes only those.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from reelframe.functions.columns import replace_quotes
@@ -52,11 +54,15 @@ def _title_children(cat: Catalogue, quotes: bool = True) -> dict[str, DataFrame]
     return children
 
 
-def title_documents(cat: Catalogue, replace_double_quotes: bool = True) -> DataFrame:
+def title_documents(
+    cat: Catalogue, replace_double_quotes: bool = True, enrich: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """One nested document per catalogue title; an array with no element is NULL.
 
     Double quotes in type, titles and role names become single quotes unless
     ``replace_double_quotes`` is false (then text is kept as stored).
+    ``enrich`` may add columns to the titles; it gets them before the arrays
+    join, so that a match by title does not move whole documents.
     """
     def text(c: str):
         return replace_quotes(c) if replace_double_quotes else F.col(c)
@@ -72,6 +78,10 @@ def title_documents(cat: Catalogue, replace_double_quotes: bool = True) -> DataF
         F.col("avg_rating").alias("avgrating"),
         F.col("num_votes").alias("numvotes"),
     )
+    added = []
+    if enrich:
+        plain, docs = docs.columns, enrich(docs)
+        added = [c for c in docs.columns if c not in plain]
     for child in _title_children(cat, replace_double_quotes).values():
         docs = docs.join(child, "title_id", "left")
     return docs.select(
@@ -89,6 +99,7 @@ def title_documents(cat: Catalogue, replace_double_quotes: bool = True) -> DataF
         "directors",
         "producers",
         "writers",
+        *added,
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from reelframe import jobs
 from reelframe.plans import documents
+from reelframe.plans.catalogue import Catalogue
 from reelframe.sources.schemas import DUMPS
 
 JOBS = [
@@ -82,3 +83,9 @@ def test_only_titles_with_enough_votes_get_a_document_for_clustering(spark, scra
     monkeypatch.setattr(documents, "title_documents", lambda cat: seen.append(cat.titles.count()) or build(cat))
     assert {r["title_id"] for r in jobs.cluster_population(spark, scratch).collect()} == {1, None}
     assert seen == [2]
+
+
+def test_titles_meet_the_feed_before_their_arrays(spark, small_dir):
+    seen = []
+    documents.title_documents(Catalogue.from_folder(spark, small_dir), enrich=lambda titles: seen.append(titles.columns) or titles)
+    assert "title" in seen[0] and not {"actors", "genres", "directors"} & set(seen[0])
