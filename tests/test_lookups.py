@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +72,20 @@ def test_missing_and_equal_values(spark, scratch):
     assert spark.read.parquet(f"{scratch}/none").isEmpty()
 
 
+def test_rows_are_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(50).selectExpr("id", "id % 7 AS year", "id % 3 AS kind").mapInArrow(count, "id long, year long, kind long")
+    write_clustered(df, f"{scratch}/t", ["year", "kind"], ["id"], rows_per_file=9)
+    assert computed.value == 50
+    assert [p.name for p in Path(scratch).iterdir()] == ["t"]
+
+
 def test_report(spark, small_dir):
     report = jobs.catalogue_lookups(spark, small_dir)
     assert report.columns == ["lookup", "title_id", "member_id"]
