@@ -8,9 +8,10 @@ import io
 import pytest
 
 from reelframe import jobs
-from reelframe.plans import documents
+from reelframe.plans import documents, mining
 from reelframe.plans.catalogue import Catalogue
 from reelframe.sources.schemas import DUMPS
+from tests.helpers import credit, person, title, write_inputs
 
 JOBS = [
     "movie_crew", "catalogue_title_roles", "catalogue_cast_roles", "title_documents", "doc_actors_by_prefix",
@@ -85,6 +86,16 @@ def test_only_titles_with_enough_votes_get_a_document_for_clustering(spark, scra
     assert seen == [2]
 
 
+def test_wide_relation_groups_only_credits_of_long_titles(spark, scratch, monkeypatch):
+    people = [person(p, f"Person {p}") for p in (1, 2)]
+    titles = [title(1, runtime=120, genres="Drama"), title(2, runtime=30, genres="Comedy"), title(3, runtime=120), title(4, runtime=90, genres="Drama")]
+    write_inputs(spark, scratch, titles, [], people, [credit(t, p, p) for t in (1, 2, 3, 4) for p in (1, 2)])
+    seen, build = [], mining.build_wide_relation
+    monkeypatch.setattr(mining, "build_wide_relation", lambda cat, *a: seen.append(cat.cast_role_names.count()) or build(cat, *a))
+    assert {(r["movieid"], r["genreid"]) for r in jobs.build_wide_relation(spark, scratch).collect()} == {(1, 2), (4, 2)}
+    assert seen == [4]
+
+
 def test_titles_meet_the_feed_before_their_arrays(spark, small_dir):
     seen = []
     documents.title_documents(Catalogue.from_folder(spark, small_dir), enrich=lambda titles: seen.append(titles.columns) or titles)
