@@ -8,7 +8,7 @@ import io
 import pytest
 
 from reelframe import jobs
-from reelframe.plans import documents, mining
+from reelframe.plans import catalogue, documents, mining
 from reelframe.plans.catalogue import Catalogue
 from reelframe.sources.schemas import DUMPS
 from tests.helpers import credit, person, title, write_inputs
@@ -100,3 +100,16 @@ def test_titles_meet_the_feed_before_their_arrays(spark, small_dir):
     seen = []
     documents.title_documents(Catalogue.from_folder(spark, small_dir), enrich=lambda titles: seen.append(titles.columns) or titles)
     assert "title" in seen[0] and not {"actors", "genres", "directors"} & set(seen[0])
+
+
+def test_number_of_titles_sets_the_tasks_that_pair_credits(spark, scratch, monkeypatch):
+    people = [person(p, f"Person {p}") for p in (1, 2)]
+    titles = [title(1), title(1), title(2), title(3), title(4, adult=1)]  # one title twice
+    credits = [credit(t, p, p) for t in (1, 2, 3, 4, 5) for p in (1, 2, 3)] + [credit(1, 9, 1)]
+    write_inputs(spark, scratch, titles, [], people, credits)
+    whole = jobs.catalogue_title_roles(spark, scratch)
+    assert "REPARTITION_BY_NUM" not in plan_of(whole)
+    monkeypatch.setattr(catalogue, "TITLES_PER_TASK", 2)
+    dealt = jobs.catalogue_title_roles(spark, scratch)
+    assert "REPARTITION_BY_NUM" in plan_of(dealt)
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, whole.collect())) == [("actor", p, t) for p in (1, 2) for t in (1, 2, 3)]
