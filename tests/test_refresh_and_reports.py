@@ -16,7 +16,8 @@ from reelframe.operators.dependencies import candidate_keys
 from reelframe.operators.distances import group_distance
 from reelframe.operators.itemsets import association_rules, frequent_itemsets
 from reelframe.plans.catalogue import Catalogue, check_catalogue, read_published_catalogue
-from reelframe.plans.refresh import catalogue_changes, refresh_catalogue, updated_dumps
+from reelframe.plans import refresh
+from reelframe.plans.refresh import apply_updates, catalogue_changes, refresh_catalogue, updated_dumps
 from reelframe.sources.readers import read_dumps, read_updates
 from tests.helpers import bag, credit, person, title, write_inputs
 
@@ -33,6 +34,23 @@ def test_deliveries_apply_one_by_one_as_all_together(spark, small_dir, scratch):
         assert bag(table.collect()) == bag(in_steps[name].select(*table.columns).collect()), name
 
 
+@pytest.mark.parametrize("words_log2", [1, 20])  # two words are shared by many keys
+def test_rows_that_no_delivery_names_stay_where_they_are(spark, monkeypatch, words_log2):
+    monkeypatch.setattr(refresh, "BITMAP_WORDS_LOG2", words_log2)
+    dump = spark.range(400, numPartitions=4).selectExpr("if(id = 7, null, concat('k', id)) AS k", "id AS v")
+    updates = spark.createDataFrame([(1, False, "k3", -1), (2, True, "k3", -1), (1, False, "k5", -5), (1, False, "new", -6)], "delivery_no long, removed boolean, k string, v long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = [r["v"] for r in apply_updates(dump, updates, ["k"]).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    untouched = [v for v in range(400) if v not in (3, 5)]
+    assert sorted(found) == [-6, -5, *untouched]
+    if words_log2 == 20:
+        assert found[: len(untouched)] == untouched
+
+
 def test_changes_between_versions(spark, small_dir):
     dumps = read_dumps(spark, small_dir)
     before, after = Catalogue(dumps).tables(), Catalogue(updated_dumps(dumps, read_updates(spark, small_dir))).tables()
